@@ -116,15 +116,16 @@ def station_window_fetch(named: DataFrame, station_id: int, as_of) -> DataFrame:
              .select("window_start", "vehicle_id", "station_name", "ms_until_arrival"))
 
 
-_ENTRY = F.struct(F.col("vehicle_id").alias("trainName"),
-                  F.col("ms_until_arrival").alias("msUntilArrival"))
+def _entry() -> Column:
+    return F.struct(F.col("vehicle_id").alias("trainName"),
+                    F.col("ms_until_arrival").alias("msUntilArrival"))
 
 
 def station_board_lists(board: DataFrame) -> DataFrame:
     """Each station's board as a list of {trainName, msUntilArrival} sorted by trainName."""
     return board.groupBy("station_id").agg(
         F.max("station_name").alias("station_name"),
-        F.array_sort(F.collect_list(_ENTRY)).alias("expected"))
+        F.array_sort(F.collect_list(_entry())).alias("expected"))
 
 
 def station_board_for_station(board: DataFrame, station_id: int) -> DataFrame:
