@@ -6,7 +6,7 @@ out with arithmetic and bit operations that stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mean Earth radius in metres used for every distance.
@@ -31,25 +31,13 @@ def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
     return F.least(F.greatest(idx, F.lit(0).cast("long")), F.lit(n - 1).cast("long"))
 
 
-def geohash(lat, lon, precision: int = 7) -> Column:
-    """Standard base-32 geohash of (lat, lon) with ``precision`` characters.
-
-    Bits interleave starting with longitude: bit i of the code (from the
-    most significant) is a longitude bit when i is even.  Each character is
-    built from its five bits directly, so the expression stays small enough
-    for whole-stage code generation.  Null when either input is null.
-    """
-    if not 1 <= precision <= 12:
-        raise ValueError("geohash precision must be between 1 and 12")
-    lat, lon = _col(lat), _col(lon)
+def _geohash_from_cells(x: Column, y: Column, precision: int) -> Column:
     total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    x = _cell_index(lon, -180.0, 180.0, lon_bits)
-    y = _cell_index(lat, -90.0, 90.0, lat_bits)
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
 
     def bit(i: int) -> Column:
-        # i counts from the most significant bit of the interleaved code.
+        # i counts from the most significant bit of the interleaved code;
+        # even positions hold longitude bits.
         if i % 2 == 0:
             v, b = x, lon_bits - 1 - i // 2
         else:
@@ -60,7 +48,80 @@ def geohash(lat, lon, precision: int = 7) -> Column:
     for k in range(precision):
         digit = sum((F.shiftleft(bit(5 * k + m), 4 - m) for m in range(1, 5)), bit(5 * k) * 16)
         chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (digit + 1).cast("int"), F.lit(1)))
-    return F.when(lat.isNotNull() & lon.isNotNull(), F.concat(*chars))
+    return F.concat(*chars)
+
+
+def _check_precision(precision: int) -> None:
+    if not 1 <= precision <= 12:
+        raise ValueError("geohash precision must be between 1 and 12")
+
+
+def geohash(lat, lon, precision: int = 7) -> Column:
+    """Standard base-32 geohash of (lat, lon) with ``precision`` characters.
+
+    Bits interleave starting with longitude; each bit halves the interval
+    and is 1 at or above the midpoint.  Null when either input is null.
+    On large inputs prefer :func:`with_geohash`, which computes the two cell
+    indices once per row instead of once per bit.
+    """
+    _check_precision(precision)
+    lat, lon = _col(lat), _col(lon)
+    total = 5 * precision
+    x = _cell_index(lon, -180.0, 180.0, (total + 1) // 2)
+    y = _cell_index(lat, -90.0, 90.0, total // 2)
+    return F.when(lat.isNotNull() & lon.isNotNull(), _geohash_from_cells(x, y, precision))
+
+
+def with_geohash(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "geohash",
+                 precision: int = 7) -> DataFrame:
+    """Add the geohash of (lat, lon) as column ``out``.
+
+    The longitude and latitude cell indices are computed in a projection of
+    their own, so the per-bit expression refers to two columns and the
+    generated code stays small enough to be compiled to native code.
+    """
+    _check_precision(precision)
+    total = 5 * precision
+    x = _cell_index(F.col(lon), -180.0, 180.0, (total + 1) // 2)
+    y = _cell_index(F.col(lat), -90.0, 90.0, total // 2)
+    staged = df.withColumns({"_gh_x": x, "_gh_y": y})
+    code = _geohash_from_cells(F.col("_gh_x"), F.col("_gh_y"), precision)
+    return staged.withColumn(out, F.when(F.col("_gh_x").isNotNull() & F.col("_gh_y").isNotNull(),
+                                         code)).drop("_gh_x", "_gh_y")
+
+
+def with_geohash_code(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "cell",
+                      precision: int = 7) -> DataFrame:
+    """Add the geohash cell of (lat, lon) as its ``5 * precision``-bit integer code.
+
+    The code identifies the cell exactly as the text does, but grouping,
+    shuffling and joining on a long is far cheaper than on a string; render
+    the text with :func:`geohash_text` once rows have been aggregated.
+    """
+    _check_precision(precision)
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    staged = df.withColumns({"_gh_x": _cell_index(F.col(lon), -180.0, 180.0, lon_bits),
+                             "_gh_y": _cell_index(F.col(lat), -90.0, 90.0, lat_bits)})
+    terms = []
+    for i in range(total):
+        src, b = ("_gh_x", lon_bits - 1 - i // 2) if i % 2 == 0 else ("_gh_y", lat_bits - 1 - i // 2)
+        terms.append(F.shiftleft(F.shiftright(F.col(src), b).bitwiseAND(F.lit(1)), total - 1 - i))
+    code = terms[0]
+    for term in terms[1:]:
+        code = code.bitwiseOR(term)
+    return staged.withColumn(out, code).drop("_gh_x", "_gh_y")
+
+
+def geohash_text(code, precision: int = 7) -> Column:
+    """The geohash text of a cell code made by :func:`with_geohash_code`."""
+    _check_precision(precision)
+    c = _col(code)
+    chars = [F.substring(F.lit(GEOHASH_ALPHABET),
+                         (F.shiftright(c, 5 * (precision - 1 - k)).bitwiseAND(F.lit(31)) + 1).cast("int"),
+                         F.lit(1))
+             for k in range(precision)]
+    return F.when(c.isNotNull(), F.concat(*chars))
 
 
 def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Column:

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import geohash, segment_key
+from ..functions.geo import geohash_text, segment_key, with_geohash_code
 from ..functions.timefn import floor_seconds
 from .sequence import day_bucket, int_div, running_totals
 
 MODEL_KEY = ["route", "geohash", "station_id"]
+# Rows are grouped on the cell's integer code; the text is rendered afterwards.
+CELL_KEY = ["route", "cell", "station_id"]
 GEOHASH_PRECISION = 7
 
 # "Latest sample" order: arrival time, then arrival ping, then ping.
@@ -22,8 +24,12 @@ _LATEST = ["arrival_ts", "arrival_ping_id", "ping_id"]
 
 
 def with_cell(samples: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
-    """Add the sample's geohash cell, the model's spatial resolution."""
-    return samples.withColumn("geohash", geohash("lat", "lon", precision))
+    """Add ``cell``, the integer code of the sample's geohash cell."""
+    return with_geohash_code(samples, "lat", "lon", "cell", precision)
+
+
+def _cell_to_text(df: DataFrame, precision: int) -> DataFrame:
+    return df.withColumn("geohash", geohash_text("cell", precision))
 
 
 def learn_travel_times(samples: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
@@ -33,10 +39,10 @@ def learn_travel_times(samples: DataFrame, precision: int = GEOHASH_PRECISION) -
     and ``lon`` come from the group's latest sample.  Means below zero are
     withheld.
     """
-    agg = (with_cell(samples, precision).groupBy(*MODEL_KEY).agg(
+    agg = _cell_to_text(with_cell(samples, precision).groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("togo_ms").alias("sum_ms"),
-        F.max_by(F.struct("name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")))
+        F.max_by(F.struct("name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")), precision)
     return (agg.withColumn("avg_ms", int_div("sum_ms", "n"))
                .where(F.col("avg_ms") >= 0)
                .select(*MODEL_KEY, segment_key("route", "geohash", "station_id").alias("segment"),
@@ -46,21 +52,23 @@ def learn_travel_times(samples: DataFrame, precision: int = GEOHASH_PRECISION) -
 def learn_travel_times_last_sample(samples: DataFrame,
                                    precision: int = GEOHASH_PRECISION) -> DataFrame:
     """The other reading of the estimator: the latest sample's time, not the mean."""
-    agg = (with_cell(samples, precision).groupBy(*MODEL_KEY).agg(
+    agg = _cell_to_text(with_cell(samples, precision).groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        F.max_by(F.struct("togo_ms", "name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")))
+        F.max_by(F.struct("togo_ms", "name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")),
+        precision)
     return agg.select(*MODEL_KEY, "n", F.col("_last.togo_ms").alias("avg_ms"),
                       "_last.name", "_last.lat", "_last.lon")
 
 
 def _versions(samples: DataFrame, time_col: str, precision: int) -> DataFrame:
     """Per key and distinct ``time_col``: running n and sum over samples up to it."""
-    deltas = (with_cell(samples, precision).groupBy(*MODEL_KEY, time_col).agg(
+    deltas = (with_cell(samples, precision).groupBy(*CELL_KEY, time_col).agg(
         F.count(F.lit(1)).alias("dn"),
         F.sum("togo_ms").alias("dsum"),
         F.max_by(F.struct("name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")))
     deltas = deltas.withColumn("_day", day_bucket(time_col))
-    run = running_totals(deltas, MODEL_KEY, "_day", [time_col], ["dn", "dsum"])
+    run = _cell_to_text(running_totals(deltas, CELL_KEY, "_day", [time_col], ["dn", "dsum"]),
+                        precision)
     return (run.withColumnRenamed("run_dn", "n").withColumnRenamed("run_dsum", "sum_ms")
                .withColumn("avg_ms", int_div("sum_ms", "n")))
 

@@ -90,3 +90,26 @@ def day_bucket(ts: str | Column) -> Column:
 def int_div(numerator: str, denominator: str) -> Column:
     """Integer division of two long columns, truncated toward zero."""
     return F.expr(f"`{numerator}` div `{denominator}`")
+
+
+def running_max(df: DataFrame, bucket: str, order: Sequence[str], value: str,
+                out: str, inclusive: bool = False, carry_in: Column | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the rows before this one in ``order``.
+
+    The whole frame is one sequence (no key), so the work is spread over
+    ``bucket`` ranges, which must not decrease along ``order``; each bucket
+    gets the maximum of all earlier buckets from a small summary.  With
+    ``inclusive`` the row itself counts.  ``carry_in`` seeds the maximum
+    (the state left by earlier data).
+    """
+    order = list(order)
+    end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = df.withColumn("_lmax", F.max(value).over(w))
+    summary = df.groupBy(bucket).agg(F.max(value).alias("_bmax"))
+    wb = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(bucket, F.max("_bmax").over(wb).alias("_omax"))
+    out_col = F.greatest(F.col("_lmax"), F.col("_omax"))
+    if carry_in is not None:
+        out_col = F.greatest(out_col, carry_in)
+    return local.join(offsets, bucket, "inner").withColumn(out, out_col).drop("_lmax", "_omax")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import geohash
+from ..functions.geo import with_geohash
 from ..functions.timefn import millis_between
 from ..operators import board, encode, fence_sql, geofence, model, monitoring, predict, routes
 from ..operators import samples as samples_op
@@ -70,7 +70,7 @@ def ingest_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def geohash_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean ping's 7-character geohash cell."""
     clean = Fleet(spark, base_dir).clean_pings
-    return clean.select("ping_id", "lat", "lon", geohash("lat", "lon", 7).alias("geohash"))
+    return with_geohash(clean.select("ping_id", "lat", "lon"), "lat", "lon", "geohash", 7)
 
 
 # ---------------------------------------------------------------- geofence

@@ -1,14 +1,20 @@
 """The fleet's tables and the derived datasets every job starts from.
 
-``Fleet`` reads the four logs below one folder and builds, lazily and once
-per instance, the datasets the queries share: decoded station versions,
-clean pings, hits, samples, candidates.  Nothing is computed until a query
-runs an action; Spark then plans the whole chain at once and reuses shared
-exchanges inside each query.
+``Fleet`` reads the four logs below one folder and builds the datasets the
+queries share: decoded station versions, clean pings, hits, samples and
+candidates.  Each of these stages is written once as a Parquet table below
+the cluster's shared folder (``spark.checkpoint.dir``) and read back, the
+way the live system writes each stage to a log for the next one.  That cuts
+the lineage, so a job that uses hits twice does not compute them twice, a
+lost executor only repeats work since the last written stage, and later
+stages read columnar files with pushed-down filters.  Within one
+application, every job over the same folder reuses the written stages.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +22,52 @@ from pyspark.sql import functions as F
 
 from ..operators import geofence, routes, samples
 from ..sources import eta, fence, pings, stations
+from ..session import new_run_dir
 from ..sources.logs import read_log
 
+# (application id, logs folder) -> folder holding that fleet's written stages.
+_STAGE_DIRS: dict[tuple[str, str], str] = {}
+_WRITTEN: set[str] = set()
+_LOCK = threading.Lock()
+
+
+def forget_stages() -> None:
+    """Make the next jobs recompute and rewrite every stage (e.g. after new data landed)."""
+    with _LOCK:
+        _STAGE_DIRS.clear()
+        _WRITTEN.clear()
+
 
 class Fleet:
-    """Inputs and shared derived datasets of one fleet's logs under ``base_dir``."""
+    """Inputs and shared derived datasets of one fleet's logs under ``base_dir``.
+
+    With ``materialize`` off, stages stay lazy and each job is one plan.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True):
         self.spark = spark
         self.base_dir = base_dir
+        self.materialize = materialize
+
+    def _stage_dir(self) -> str:
+        key = (self.spark.sparkContext.applicationId, self.base_dir)
+        with _LOCK:
+            if key not in _STAGE_DIRS:
+                _STAGE_DIRS[key] = new_run_dir(self.spark, "fleet-stages")
+            return _STAGE_DIRS[key]
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stage ``name``, written once by ``build`` and read back as a table."""
+        if not self.materialize:
+            return build()
+        path = f"{self._stage_dir()}/{name}"
+        with _LOCK:
+            done = path in _WRITTEN
+        if not done:
+            build().write.mode("overwrite").parquet(path)
+            with _LOCK:
+                _WRITTEN.add(path)
+        return self.spark.read.parquet(path)
 
     def log(self, name: str) -> DataFrame:
         return read_log(self.spark, self.base_dir, name)
@@ -36,16 +79,19 @@ class Fleet:
 
     @cached_property
     def station_versions(self) -> DataFrame:
-        return stations.station_history(self.station_records)
+        return self.stage("station_versions",
+                          lambda: stations.station_history(self.station_records))
 
     # pings
     @cached_property
     def clean_pings(self) -> DataFrame:
-        return pings.clean_pings(self.log("pings"))
+        return self.stage("clean_pings", lambda: pings.clean_pings(self.log("pings")))
 
     @cached_property
     def hits_with_positions(self) -> DataFrame:
-        return geofence.geofence_join(self.clean_pings, self.station_versions)
+        return self.stage("hits", lambda: geofence.geofence_join(
+            self.clean_pings, self.station_versions,
+            keep=["ping_id", "vehicle_id", "route", "moment", "lat", "lon"]))
 
     @cached_property
     def hits(self) -> DataFrame:
@@ -53,11 +99,12 @@ class Fleet:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return samples.travel_samples(self.clean_pings, self.hits)
+        return self.stage("samples", lambda: samples.travel_samples(self.clean_pings, self.hits))
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return routes.prediction_candidates(self.clean_pings, self.hits)
+        return self.stage("candidates",
+                          lambda: routes.prediction_candidates(self.clean_pings, self.hits))
 
     # fence notifications
     @cached_property

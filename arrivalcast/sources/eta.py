@@ -13,14 +13,16 @@ _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_recor
 ETA_COLUMNS = ["eta_offset", "vehicle_id", "route", "name", "togo_ms", "station_id", "ingest_ts"]
 
 
-def parse_eta_feed(feed: DataFrame) -> DataFrame:
+def parse_eta_feed(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Every distinct record (by ``eta_offset``) with ``valid`` and typed members.
 
     Integers are accepted as JSON integers or as quoted text of an optional
     sign and ASCII digits; anything else, and values out of range, give null.
     """
     doc = F.from_json("value", ETA_DOC, _JSON_OPTS)
-    d = feed.dropDuplicates(["eta_offset"]).withColumn("_doc", doc)
+    if distinct:
+        feed = feed.dropDuplicates(["eta_offset"])
+    d = feed.withColumn("_doc", doc)
     return d.select(
         "eta_offset",
         F.col("_doc.id").alias("vehicle_id"),
@@ -33,9 +35,9 @@ def parse_eta_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def decode_eta_feed(feed: DataFrame) -> DataFrame:
+def decode_eta_feed(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed estimates, one row per distinct ``eta_offset`` whose value is a JSON object."""
-    return parse_eta_feed(feed).where("valid").select(*ETA_COLUMNS)
+    return parse_eta_feed(feed, distinct).where("valid").select(*ETA_COLUMNS)
 
 
 def eta_quarantine(feed: DataFrame) -> DataFrame:

@@ -22,11 +22,16 @@ def _is_json_object(raw: F.Column, parsed: F.Column) -> F.Column:
     return raw.isNotNull() & parsed.getField("_corrupt_record").isNull()
 
 
-def parse_fence_events(events: DataFrame) -> DataFrame:
-    """All distinct notifications (by ``event_offset``) with ``valid`` and decoded members."""
-    distinct = events.dropDuplicates(["event_offset"])
+def parse_fence_events(events: DataFrame, distinct: bool = True) -> DataFrame:
+    """All distinct notifications (by ``event_offset``) with ``valid`` and decoded members.
+
+    Streams pass ``distinct=False`` and drop redelivered copies with a
+    watermark instead, which keeps their state bounded.
+    """
+    if distinct:
+        events = events.dropDuplicates(["event_offset"])
     doc = F.from_json("value", FENCE_DOC, _JSON_OPTS)
-    d = distinct.withColumn("_doc", doc)
+    d = events.withColumn("_doc", doc)
     nearby_raw = F.col("_doc.nearby")
     d = d.withColumn("_nb", F.from_json(nearby_raw, FENCE_NEARBY, _JSON_OPTS))
     d = d.withColumn("_fields", F.from_json(F.col("_doc.fields"), FENCE_FIELDS, _JSON_OPTS))
@@ -54,9 +59,9 @@ DECODED_COLUMNS = ["event_offset", "vehicle_id", "time", "route", "has_nearby",
                    "nearby_id", "nearby_object", "meters", "faraway", "ingest_ts"]
 
 
-def decode_fence_events(events: DataFrame) -> DataFrame:
+def decode_fence_events(events: DataFrame, distinct: bool = True) -> DataFrame:
     """Decoded notifications, one row per distinct ``event_offset`` that is a JSON object."""
-    return parse_fence_events(events).where("valid").select(*DECODED_COLUMNS)
+    return parse_fence_events(events, distinct).where("valid").select(*DECODED_COLUMNS)
 
 
 def fence_quarantine(events: DataFrame) -> DataFrame:

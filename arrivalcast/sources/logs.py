@@ -30,4 +30,16 @@ def read_log_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(LOG_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    # A single file: watch its folder for files of that name only.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -22,6 +22,11 @@ def ping_problem() -> F.Column:
     )
 
 
+def usable_pings(pings: DataFrame) -> DataFrame:
+    """Pings that pass every check, with their UTC ``day``; copies are not removed."""
+    return pings.where(ping_problem().isNull()).select(*PING_COLUMNS, utc_date("moment").alias("day"))
+
+
 def clean_pings(pings: DataFrame) -> DataFrame:
     """Usable pings, each ``ping_id`` once, with the UTC ``day`` of ``moment``.
 
