@@ -28,7 +28,9 @@ def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
     """
     n = 1 << bits
     idx = F.floor((value - F.lit(low)) / F.lit(high - low) * F.lit(float(n))).cast("long")
-    return F.least(F.greatest(idx, F.lit(0).cast("long")), F.lit(n - 1).cast("long"))
+    clamped = F.least(F.greatest(idx, F.lit(0).cast("long")), F.lit(n - 1).cast("long"))
+    # greatest/least skip nulls, so keep a null input null explicitly.
+    return F.when(value.isNotNull(), clamped)
 
 
 def _geohash_from_cells(x: Column, y: Column, precision: int) -> Column:

@@ -441,3 +441,42 @@ SELECT p.ping_id, a.event_offset, a.station_id, p.vehicle_id, p.route, p.name, p
        a.moment AS arrival_ts, {_ms_between("p.moment", "a.moment")} AS togo_ms
 FROM clean p JOIN arr a ON a.vehicle_id = p.vehicle_id AND a.moment IS NOT NULL
  AND a.moment >= p.moment AND a.moment <= p.moment + INTERVAL 1 HOUR"""
+
+STAGE_COUNTS_SQL = (_with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE, SAMPLES_CTE, MODEL_CTE) + """
+SELECT 'clean_pings' AS stage, count(*) AS records, min(moment) AS min_ts, max(moment) AS max_ts FROM clean
+UNION ALL SELECT 'hits', count(*), min(moment), max(moment) FROM hits
+UNION ALL SELECT 'samples', count(*), min(arrival_ts), max(arrival_ts) FROM samples
+UNION ALL SELECT 'model', (SELECT count(*) FROM model WHERE avg_ms >= 0),
+                 (SELECT min(arrival_ts) FROM samples), (SELECT max(arrival_ts) FROM samples)""")
+
+LOG_COPY_SQL = "SELECT DISTINCT eta_offset, msg_key, value, ingest_ts FROM eta_feed"
+
+MODEL_STREAM_SQL = (_with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE, SAMPLES_CTE, MODEL_CTE) + """
+SELECT route, geohash, station_id, n, sum_ms, avg_ms, name, lat, lon FROM model WHERE avg_ms >= 0""")
+
+# Windows over the estimates that are not too late for the five-second store:
+# stream time before a record is the latest log time of earlier records.
+STATION_WINDOWS_STREAM_SQL = _with(STATIONS_CTE, ETA_CTE) + f"""
+, timed AS (
+  SELECT *, max(ingest_ts) OVER (ORDER BY eta_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS stream_time
+  FROM named
+),
+w AS (
+  SELECT * FROM (SELECT *, {_floor_us("ingest_ts", 1_000_000)} AS window_start FROM timed)
+  WHERE stream_time IS NULL OR epoch_us(window_start) + 5000000 > epoch_us(stream_time)
+),
+per AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, window_start, vehicle_id
+                                 ORDER BY ingest_ts DESC, eta_offset DESC) AS rn FROM w) WHERE rn = 1
+),
+nm AS (
+  SELECT * FROM (
+    SELECT station_id, window_start, station_name AS sname,
+           row_number() OVER (PARTITION BY station_id, window_start
+                              ORDER BY ingest_ts DESC, eta_offset DESC) AS rn FROM w) WHERE rn = 1
+)
+SELECT per.station_id, per.window_start, per.vehicle_id, per.window_start + INTERVAL 1 SECOND AS window_end,
+       nm.sname AS station_name, per.togo_ms AS ms_until_arrival
+FROM per JOIN nm USING (station_id, window_start)"""
