@@ -74,22 +74,24 @@ def geohash(lat, lon, precision: int = 7) -> Column:
     return F.when(lat.isNotNull() & lon.isNotNull(), _geohash_from_cells(x, y, precision))
 
 
-def with_geohash(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "geohash",
-                 precision: int = 7) -> DataFrame:
-    """Add the geohash of (lat, lon) as column ``out``.
+# SPREAD_BYTE[b] holds the 8 bits of b moved to the even bit positions of a
+# 16-bit value (bit i goes to bit 2i), the building block of the Morton-code
+# bit interleave.
+SPREAD_BYTE = [sum(((b >> i) & 1) << (2 * i) for i in range(8)) for b in range(256)]
+
 
-    The longitude and latitude cell indices are computed in a projection of
-    their own, so the per-bit expression refers to two columns and the
-    generated code stays small enough to be compiled to native code.
+def _spread(v: Column) -> Column:
+    """The low 24 bits of ``v`` moved to the even bit positions of a long.
+
+    Three table lookups, each reading ``v`` once, so the expression stays
+    small however the optimizer inlines it.
     """
-    _check_precision(precision)
-    total = 5 * precision
-    x = _cell_index(F.col(lon), -180.0, 180.0, (total + 1) // 2)
-    y = _cell_index(F.col(lat), -90.0, 90.0, total // 2)
-    staged = df.withColumns({"_gh_x": x, "_gh_y": y})
-    code = _geohash_from_cells(F.col("_gh_x"), F.col("_gh_y"), precision)
-    return staged.withColumn(out, F.when(F.col("_gh_x").isNotNull() & F.col("_gh_y").isNotNull(),
-                                         code)).drop("_gh_x", "_gh_y")
+    table = F.array(*[F.lit(x).cast("long") for x in SPREAD_BYTE])
+    parts = []
+    for k in range(3):
+        byte = F.shiftright(v, 8 * k).bitwiseAND(F.lit(255)).cast("int")
+        parts.append(F.shiftleft(F.element_at(table, byte + 1), 16 * k))
+    return parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2])
 
 
 def with_geohash_code(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "cell",
@@ -103,16 +105,15 @@ def with_geohash_code(df: DataFrame, lat: str = "lat", lon: str = "lon", out: st
     _check_precision(precision)
     total = 5 * precision
     lon_bits, lat_bits = (total + 1) // 2, total // 2
+    if lon_bits > 24:
+        raise ValueError("with_geohash_code supports up to 9 characters")
     staged = df.withColumns({"_gh_x": _cell_index(F.col(lon), -180.0, 180.0, lon_bits),
                              "_gh_y": _cell_index(F.col(lat), -90.0, 90.0, lat_bits)})
-    terms = []
-    for i in range(total):
-        src, b = ("_gh_x", lon_bits - 1 - i // 2) if i % 2 == 0 else ("_gh_y", lat_bits - 1 - i // 2)
-        terms.append(F.shiftleft(F.shiftright(F.col(src), b).bitwiseAND(F.lit(1)), total - 1 - i))
-    code = terms[0]
-    for term in terms[1:]:
-        code = code.bitwiseOR(term)
-    return staged.withColumn(out, code).drop("_gh_x", "_gh_y")
+    x, y = _spread(F.col("_gh_x")), _spread(F.col("_gh_y"))
+    # Longitude holds the most significant bit of the interleaved code.
+    code = x.bitwiseOR(F.shiftleft(y, 1)) if total % 2 else F.shiftleft(x, 1).bitwiseOR(y)
+    known = F.col("_gh_x").isNotNull() & F.col("_gh_y").isNotNull()
+    return staged.withColumn(out, F.when(known, code)).drop("_gh_x", "_gh_y")
 
 
 def geohash_text(code, precision: int = 7) -> Column:
@@ -126,6 +127,16 @@ def geohash_text(code, precision: int = 7) -> Column:
     return F.when(c.isNotNull(), F.concat(*chars))
 
 
+def with_geohash(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "geohash",
+                 precision: int = 7) -> DataFrame:
+    """Add the geohash text of (lat, lon) as column ``out``."""
+    if precision > 9:
+        return df.withColumn(out, geohash(lat, lon, precision))
+    code_col = f"_gh_code_{out}"
+    return (with_geohash_code(df, lat, lon, code_col, precision)
+            .withColumn(out, geohash_text(code_col, precision)).drop(code_col))
+
+
 def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres by the haversine formula."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))

@@ -24,22 +24,27 @@ def _bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
 
 
-def forward_interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str,
+def forward_interval_join(left: DataFrame, right: DataFrame, key, left_time: str,
                           right_time: str, within_us: int) -> DataFrame:
     """Pairs with equal ``key`` and ``left_time <= right_time <= left_time + within``.
 
-    Both bounds are inclusive and compared at microsecond precision.  Columns
-    of ``right`` must not clash with those of ``left`` except ``key``.
+    ``key`` is a column name or a list of them.  Both bounds are inclusive
+    and compared at microsecond precision.  Columns of ``right`` must not
+    clash with those of ``left`` except the keys.
     """
-    lb = left.withColumn("_b", _bucket(F.col(left_time), within_us))
-    rb = (right.withColumn("_b0", _bucket(F.col(right_time), within_us))
-               .withColumn("_b", F.explode(F.array(F.col("_b0"), F.col("_b0") - 1)))
-               .drop("_b0"))
-    lt = F.unix_micros(lb[left_time])
-    rt = F.unix_micros(rb[right_time])
-    cond = ((lb[key] == rb[key]) & (lb["_b"] == rb["_b"])
-            & (lt <= rt) & (rt <= lt + F.lit(within_us)))
-    return lb.join(rb, cond, "inner").drop(rb[key]).drop(lb["_b"]).drop(rb["_b"])
+    keys = [key] if isinstance(key, str) else list(key)
+    lb = left.withColumn("_lb", _bucket(F.col(left_time), within_us))
+    rb = right.withColumnsRenamed({k: f"_rk_{k}" for k in keys})
+    rb = (rb.withColumn("_rb0", _bucket(F.col(right_time), within_us))
+            .withColumn("_rb", F.explode(F.array(F.col("_rb0"), F.col("_rb0") - 1)))
+            .drop("_rb0"))
+    lt = F.unix_micros(F.col(left_time))
+    rt = F.unix_micros(F.col(right_time))
+    cond = F.col("_lb") == F.col("_rb")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_rk_{k}"))
+    cond = cond & (lt <= rt) & (rt <= lt + F.lit(within_us))
+    return lb.join(rb, cond, "inner").drop("_lb", "_rb", *[f"_rk_{k}" for k in keys])
 
 
 HOUR_US = 3_600_000_000

@@ -257,7 +257,7 @@ def model_coverage_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def eta_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return predict.eta_accuracy(predict.predict_arrivals(f.candidates, f.samples), f.samples)
+    return predict.eta_accuracy(predict.predict_arrivals(f.candidates, f.samples), f.hits)
 
 
 def prediction_encode(spark: SparkSession, base_dir: str) -> DataFrame:

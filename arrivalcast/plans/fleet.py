@@ -99,7 +99,10 @@ class Fleet:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return self.stage("samples", lambda: samples.travel_samples(self.clean_pings, self.hits))
+        """Travel samples, left lazy: there are many per ping (every arrival of
+        its vehicle in the next hour), and the jobs reading them aggregate on
+        the map side, so writing them out would cost more than it saves."""
+        return samples.travel_samples(self.clean_pings, self.hits)
 
     @cached_property
     def candidates(self) -> DataFrame:
