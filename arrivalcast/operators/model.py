@@ -3,6 +3,14 @@
 Samples are grouped by (route, 7-character geohash of the ping, station).
 Counts and sums are kept rather than means, so partial aggregates merge on
 the map side before any shuffle and a hot key costs no more than a cold one.
+
+"Latest sample" means greatest (arrival_ts, arrival_ping_id, ping_id).  It
+is found with three chained groupings, per (key, arrival time, arrival), per
+(key, arrival time) and per key, each keeping the latest row's fixed-width
+values with ``max_by`` on a single ordering column.  Every step is then a
+hash aggregation with map-side combining (a struct or string result would
+force a sort of all samples), and the latest ping's name is attached by its
+id at the end, on the few aggregated rows.
 """
 
 from __future__ import annotations
@@ -19,9 +27,6 @@ MODEL_KEY = ["route", "geohash", "station_id"]
 CELL_KEY = ["route", "cell", "station_id"]
 GEOHASH_PRECISION = 7
 
-# "Latest sample" order: arrival time, then arrival ping, then ping.
-_LATEST = ["arrival_ts", "arrival_ping_id", "ping_id"]
-
 
 def with_cell(samples: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
     """Add ``cell``, the integer code of the sample's geohash cell."""
@@ -32,57 +37,84 @@ def _cell_to_text(df: DataFrame, precision: int) -> DataFrame:
     return df.withColumn("geohash", geohash_text("cell", precision))
 
 
-def learn_travel_times(samples: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
+def _per_arrival(samples: DataFrame, precision: int, time_col: str = "arrival_ts") -> DataFrame:
+    """Per key, arrival time and arrival: count, sum and the latest ping's values."""
+    return with_cell(samples, precision).groupBy(*CELL_KEY, time_col, "arrival_ping_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("togo_ms").alias("s"),
+        F.max("ping_id").alias("p"), F.max_by("togo_ms", "ping_id").alias("t"),
+        F.max_by("lat", "ping_id").alias("la"), F.max_by("lon", "ping_id").alias("lo"))
+
+
+def _roll_up(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Sum counts and sums over ``order`` values, keeping the values at the greatest one."""
+    return df.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"),
+        *[F.max_by(c, order).alias(c) for c in ("p", "t", "la", "lo")])
+
+
+def _per_version(samples: DataFrame, precision: int, time_col: str = "arrival_ts") -> DataFrame:
+    """Per key and distinct ``time_col``: the sample count, sum and latest sample."""
+    return _roll_up(_per_arrival(samples, precision, time_col), CELL_KEY + [time_col], "arrival_ping_id")
+
+
+def _ping_names(samples: DataFrame, pings: DataFrame | None) -> DataFrame:
+    src = pings if pings is not None else samples
+    return src.select(F.col("ping_id").alias("p"), F.col("name").alias("_name"))
+
+
+def _attach_name(df: DataFrame, samples: DataFrame, pings: DataFrame | None) -> DataFrame:
+    """The name of the ping ``p``, from ``pings`` (one row per ping) or from the samples."""
+    names = _ping_names(samples, pings)
+    if pings is None:
+        names = names.join(df.select("p").distinct(), "p", "left_semi").dropDuplicates(["p"])
+    return df.join(names, "p", "left")
+
+
+def learn_travel_times(samples: DataFrame, precision: int = GEOHASH_PRECISION,
+                       pings: DataFrame | None = None) -> DataFrame:
     """Mean time to go per (route, cell, station) over all history.
 
     ``avg_ms`` is ``sum_ms div n``, truncated toward zero; ``name``, ``lat``
     and ``lon`` come from the group's latest sample.  Means below zero are
-    withheld.
+    withheld.  ``pings`` (``ping_id``, ``name``), when given, is where the
+    latest sample's name is looked up; otherwise the samples are used.
     """
-    agg = _cell_to_text(with_cell(samples, precision).groupBy(*CELL_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("togo_ms").alias("sum_ms"),
-        F.max_by(F.struct("name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")), precision)
-    return (agg.withColumn("avg_ms", int_div("sum_ms", "n"))
-               .where(F.col("avg_ms") >= 0)
+    per_key = _roll_up(_per_version(samples, precision), CELL_KEY, "arrival_ts")
+    out = _attach_name(_cell_to_text(per_key, precision), samples, pings)
+    return (out.withColumn("avg_ms", int_div("s", "n")).where(F.col("avg_ms") >= 0)
                .select(*MODEL_KEY, segment_key("route", "geohash", "station_id").alias("segment"),
-                       "n", "sum_ms", "avg_ms", "_last.name", "_last.lat", "_last.lon"))
+                       "n", F.col("s").alias("sum_ms"), "avg_ms", F.col("_name").alias("name"),
+                       F.col("la").alias("lat"), F.col("lo").alias("lon")))
 
 
-def learn_travel_times_last_sample(samples: DataFrame,
-                                   precision: int = GEOHASH_PRECISION) -> DataFrame:
+def learn_travel_times_last_sample(samples: DataFrame, precision: int = GEOHASH_PRECISION,
+                                   pings: DataFrame | None = None) -> DataFrame:
     """The other reading of the estimator: the latest sample's time, not the mean."""
-    agg = _cell_to_text(with_cell(samples, precision).groupBy(*CELL_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max_by(F.struct("togo_ms", "name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")),
-        precision)
-    return agg.select(*MODEL_KEY, "n", F.col("_last.togo_ms").alias("avg_ms"),
-                      "_last.name", "_last.lat", "_last.lon")
-
-
-def _versions(samples: DataFrame, time_col: str, precision: int) -> DataFrame:
-    """Per key and distinct ``time_col``: running n and sum over samples up to it."""
-    deltas = (with_cell(samples, precision).groupBy(*CELL_KEY, time_col).agg(
-        F.count(F.lit(1)).alias("dn"),
-        F.sum("togo_ms").alias("dsum"),
-        F.max_by(F.struct("name", "lat", "lon"), F.struct(*_LATEST)).alias("_last")))
-    deltas = deltas.withColumn("_day", day_bucket(time_col))
-    run = _cell_to_text(running_totals(deltas, CELL_KEY, "_day", [time_col], ["dn", "dsum"]),
-                        precision)
-    return (run.withColumnRenamed("run_dn", "n").withColumnRenamed("run_dsum", "sum_ms")
-               .withColumn("avg_ms", int_div("sum_ms", "n")))
-
-
-def model_changelog(samples: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
+    per_key = _roll_up(_per_version(samples, precision), CELL_KEY, "arrival_ts")
+    out = _attach_name(_cell_to_text(per_key, precision), samples, pings)
+    return out.select(*MODEL_KEY, "n", F.col("t").alias("avg_ms"), F.col("_name").alias("name"),
+                      F.col("la").alias("lat"), F.col("lo").alias("lon"))
+
+
+def _running(versions: DataFrame, time_col: str) -> DataFrame:
+    v = versions.withColumn("_day", day_bucket(time_col))
+    run = running_totals(v, CELL_KEY, "_day", [time_col], ["n", "s"])
+    return (run.withColumnRenamed("run_n", "n_total").withColumnRenamed("run_s", "sum_ms")
+               .withColumn("avg_ms", int_div("sum_ms", "n_total")))
+
+
+def model_changelog(samples: DataFrame, precision: int = GEOHASH_PRECISION,
+                    pings: DataFrame | None = None) -> DataFrame:
     """The running mean of each key after each distinct arrival time.
 
     Versions with a negative mean are not published but still count toward
     later versions.  A key's last version equals its model row.
     """
-    v = _versions(samples, "arrival_ts", precision)
-    return (v.where(F.col("avg_ms") >= 0)
-             .select(*MODEL_KEY, F.col("arrival_ts").alias("version_ts"), "n", "sum_ms", "avg_ms",
-                     "_last.name", "_last.lat", "_last.lon"))
+    run = _running(_per_version(samples, precision), "arrival_ts").where(F.col("avg_ms") >= 0)
+    out = _attach_name(_cell_to_text(run, precision), samples, pings)
+    return out.select(*MODEL_KEY, F.col("arrival_ts").alias("version_ts"),
+                      F.col("n_total").alias("n"), "sum_ms", "avg_ms", F.col("_name").alias("name"),
+                      F.col("la").alias("lat"), F.col("lo").alias("lon"))
 
 
 def learn_travel_times_ingest_clock(samples_ingest: DataFrame,
@@ -93,17 +125,20 @@ def learn_travel_times_ingest_clock(samples_ingest: DataFrame,
     are withheld, so a key keeps its last non-negative version, and a key
     whose versions are all negative has no row.
     """
-    v = _versions(samples_ingest, "arrival_ingest_ts", precision)
-    published = v.where(F.col("avg_ms") >= 0)
-    last = published.groupBy(*MODEL_KEY).agg(
-        F.max_by(F.struct(F.col("arrival_ingest_ts").alias("version_ts"), "n", "sum_ms", "avg_ms"),
-                 F.col("arrival_ingest_ts")).alias("v"))
-    return last.select(*MODEL_KEY, "v.version_ts", "v.n", "v.sum_ms", "v.avg_ms")
+    per = with_cell(samples_ingest, precision).groupBy(*CELL_KEY, "arrival_ingest_ts").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("togo_ms").alias("s"))
+    published = _running(per, "arrival_ingest_ts").where(F.col("avg_ms") >= 0)
+    t = "arrival_ingest_ts"
+    last = published.groupBy(*CELL_KEY).agg(
+        F.max(t).alias("version_ts"), F.max_by("n_total", t).alias("n"),
+        F.max_by("sum_ms", t).alias("sum_ms"), F.max_by("avg_ms", t).alias("avg_ms"))
+    return _cell_to_text(last, precision).select(*MODEL_KEY, "version_ts", "n", "sum_ms", "avg_ms")
 
 
 def coalesce_updates(changelog: DataFrame, seconds: int = 1) -> DataFrame:
     """Keep only the last version of each key within each commit interval."""
     c = changelog.withColumn("interval_start", floor_seconds("version_ts", seconds))
-    last = c.groupBy(*MODEL_KEY, "interval_start").agg(
-        F.max_by(F.struct("version_ts", "n", "sum_ms", "avg_ms"), F.col("version_ts")).alias("v"))
-    return last.select(*MODEL_KEY, "interval_start", "v.version_ts", "v.n", "v.sum_ms", "v.avg_ms")
+    v = "version_ts"
+    return c.groupBy(*MODEL_KEY, "interval_start").agg(
+        F.max(v).alias(v), F.max_by("n", v).alias("n"), F.max_by("sum_ms", v).alias("sum_ms"),
+        F.max_by("avg_ms", v).alias("avg_ms"))

@@ -25,12 +25,13 @@ def _bucket(ts: Column, width_us: int) -> Column:
 
 
 def forward_interval_join(left: DataFrame, right: DataFrame, key, left_time: str,
-                          right_time: str, within_us: int) -> DataFrame:
+                          right_time: str, within_us: int, how: str = "inner") -> DataFrame:
     """Pairs with equal ``key`` and ``left_time <= right_time <= left_time + within``.
 
     ``key`` is a column name or a list of them.  Both bounds are inclusive
     and compared at microsecond precision.  Columns of ``right`` must not
-    clash with those of ``left`` except the keys.
+    clash with those of ``left`` except the keys.  With ``how="left"``,
+    left rows without a partner are kept once with nulls.
     """
     keys = [key] if isinstance(key, str) else list(key)
     lb = left.withColumn("_lb", _bucket(F.col(left_time), within_us))
@@ -44,7 +45,7 @@ def forward_interval_join(left: DataFrame, right: DataFrame, key, left_time: str
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_rk_{k}"))
     cond = cond & (lt <= rt) & (rt <= lt + F.lit(within_us))
-    return lb.join(rb, cond, "inner").drop("_lb", "_rb", *[f"_rk_{k}" for k in keys])
+    return lb.join(rb, cond, how).drop("_lb", "_rb", *[f"_rk_{k}" for k in keys])
 
 
 HOUR_US = 3_600_000_000

@@ -215,11 +215,13 @@ def samples_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def learn_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.learn_travel_times(Fleet(spark, base_dir).samples)
+    f = Fleet(spark, base_dir)
+    return model.learn_travel_times(f.samples, pings=f.clean_pings)
 
 
 def learn_travel_times_last_sample(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.learn_travel_times_last_sample(Fleet(spark, base_dir).samples)
+    f = Fleet(spark, base_dir)
+    return model.learn_travel_times_last_sample(f.samples, pings=f.clean_pings)
 
 
 def learn_travel_times_ingest_clock(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,7 +229,8 @@ def learn_travel_times_ingest_clock(spark: SparkSession, base_dir: str) -> DataF
 
 
 def model_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.model_changelog(Fleet(spark, base_dir).samples)
+    f = Fleet(spark, base_dir)
+    return model.model_changelog(f.samples, pings=f.clean_pings)
 
 
 def model_changelog_coalesced(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,7 +250,8 @@ def predict_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_arrivals_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return predict.predict_arrivals_snapshot(f.candidates, model.learn_travel_times(f.samples))
+    return predict.predict_arrivals_snapshot(
+        f.candidates, model.learn_travel_times(f.samples, pings=f.clean_pings))
 
 
 def model_coverage_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
