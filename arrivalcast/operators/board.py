@@ -23,7 +23,10 @@ _LATEST = ["ingest_ts", "eta_offset"]
 
 
 def to_micros(t) -> int:
-    """Microseconds since the epoch of a datetime (naive means UTC) or ISO text."""
+    """Microseconds since the epoch of an int (already microseconds), a datetime
+    (naive means UTC) or ISO-8601 text."""
+    if isinstance(t, int):
+        return t
     if isinstance(t, str):
         t = dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
     if t.tzinfo is None:

@@ -52,7 +52,8 @@ def route_changelog(hits: DataFrame) -> DataFrame:
 
 def active_routes_at(hits: DataFrame, as_of) -> DataFrame:
     """Routes with a hit in [as_of - 1 day, as_of], with their stations up to as_of."""
-    t = F.lit(as_of).cast("timestamp")
+    from .board import to_micros
+    t = F.timestamp_micros(F.lit(to_micros(as_of)))
     seen = hits.where(F.col("moment") <= t).groupBy("route").agg(
         F.array_sort(F.collect_set("station_id")).alias("stations"),
         F.max("moment").alias("last_seen"))

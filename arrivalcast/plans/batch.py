@@ -177,7 +177,7 @@ def route_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_hit_time(spark: SparkSession, base_dir: str):
     """The latest hit's moment: "now" for reports that need a time and get none."""
-    return Fleet(spark, base_dir).hits.agg(F.max("moment")).first()[0]
+    return Fleet(spark, base_dir).hits.agg(F.unix_micros(F.max("moment"))).first()[0]
 
 
 def active_routes_at(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -284,10 +284,12 @@ def station_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def board_now(spark: SparkSession, base_dir: str):
-    """Default board request: the latest named estimate's log time and station."""
+    """Default board request: the latest named estimate's log time (epoch
+    microseconds) and station."""
     row = named_predictions(spark, base_dir).agg(
-        F.max_by(F.struct("ingest_ts", "station_id"), F.struct("ingest_ts", "eta_offset"))).first()[0]
-    return row["ingest_ts"], row["station_id"]
+        F.max_by(F.struct(F.unix_micros("ingest_ts").alias("us"), "station_id"),
+                 F.struct("ingest_ts", "eta_offset"))).first()[0]
+    return row["us"], row["station_id"]
 
 
 def _named_for_board(spark: SparkSession, base_dir: str, as_of) -> DataFrame:

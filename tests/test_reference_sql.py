@@ -56,3 +56,11 @@ def test_small_tables(spark, sf_small, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_tables(spark, odd_dir, name):
     assert_same_rows(getattr(batch, name)(spark, odd_dir), odd_dir, CASES[name])
+
+
+def test_all_route_versions_cover_exactly_the_candidates(spark, sf_small):
+    every = batch.prediction_candidates_all_versions(spark, sf_small).select("ping_id", "station_id")
+    latest = batch.prediction_candidates(spark, sf_small).select("ping_id", "station_id")
+    assert every.distinct().exceptAll(latest).count() == 0
+    assert latest.exceptAll(every.distinct()).count() == 0
+    assert every.count() >= latest.count() > 0
