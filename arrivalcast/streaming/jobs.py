@@ -90,6 +90,26 @@ def clean_ping_stream(spark: SparkSession, source_dir: str,
             .dropDuplicates(["ping_id", "ingest_ts"]))
 
 
+def ping_ingest_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
+                       max_files_per_trigger: int | None = None,
+                       available_now: bool = True) -> list[StreamingQuery]:
+    """Land clean pings partitioned by UTC day, and unusable pings with a reason.
+
+    Both outputs go through checkpointed file sinks, so the job resumes
+    after a stop without losing or repeating rows.
+    """
+    clean = clean_ping_stream(spark, source_dir, max_files_per_trigger)
+    w = (clean.writeStream.format("parquet").option("path", paths.table("clean_pings"))
+         .option("checkpointLocation", paths.checkpoint("clean_pings")).partitionBy("day")
+         .outputMode("append"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    raw = read_log_stream(spark, source_dir, "pings", max_files_per_trigger)
+    bad = (raw.withColumn("reason", pings.ping_problem()).where(F.col("reason").isNotNull())
+           .withWatermark("ingest_ts", DEDUPE_DELAY).dropDuplicates(["ping_id", "ingest_ts"]))
+    return [w.start(), sinks.start_append(bad, paths.table("ping_quarantine"),
+                                          paths.checkpoint("ping_quarantine"), available_now=available_now)]
+
+
 def geofence_hits_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:

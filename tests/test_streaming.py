@@ -92,3 +92,17 @@ def test_stage_counts_match_the_stages(spark, sf_small):
     from arrivalcast.plans import learning
     assert_same_rows(learning.stage_counts(spark, sf_small), sf_small, reference_sql.STAGE_COUNTS_SQL)
     assert batch.learn_travel_times(spark, sf_small).count() > 0
+
+
+def test_ping_ingest_resumes_without_loss_or_duplicates(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="ping-log-")
+    paths = StreamPaths(tempfile.mkdtemp(prefix="ping-ingest-"))
+    for k in (2, 4, 7):
+        split_log(odd_dir, src, "pings", "ping_id", 7, first=k)
+        for q in jobs.ping_ingest_stream(spark, src, paths, max_files_per_trigger=1):
+            _run(q)
+    out = spark.read.parquet(paths.table("clean_pings")).select(
+        "ping_id", "vehicle_id", "route", "name", "moment", "lat", "lon", "ingest_ts", "day")
+    assert_same_rows(out, odd_dir, reference_sql.PING_INGEST_SQL)
+    bad = spark.read.parquet(paths.table("ping_quarantine"))
+    assert bad.select("ping_id").distinct().count() == bad.count()
