@@ -95,7 +95,7 @@ def _sequenced_hits(clean: DataFrame, hits: DataFrame) -> DataFrame:
     return hits.join(seq, ["vehicle_id", "ping_id"], "inner")
 
 
-def _runs(clean: DataFrame, hits: DataFrame) -> DataFrame:
+def station_runs(clean: DataFrame, hits: DataFrame) -> DataFrame:
     """Maximal runs of consecutive pings of a vehicle that all hit one station.
 
     A hit starts a run when the vehicle's previous ping did not hit that
@@ -120,7 +120,7 @@ def _runs(clean: DataFrame, hits: DataFrame) -> DataFrame:
 
 def station_visits(clean: DataFrame, hits: DataFrame) -> DataFrame:
     """One row per visit: arrival, departure, ping count and dwell per vehicle and station."""
-    r = _runs(clean, hits)
+    r = station_runs(clean, hits)
     return r.select(
         "vehicle_id", "station_id", "first_ping_id", "route", "arrived", "departed",
         (F.col("last_pos") - F.col("first_pos") + 1).cast("long").alias("pings"),
@@ -134,7 +134,7 @@ def geofence_exits(clean: DataFrame, hits: DataFrame) -> DataFrame:
     One row per ping p and station s where p's previous ping hit s and p does
     not; a vehicle whose last ping is still in range gives no exit.
     """
-    r = _runs(clean, hits)
+    r = station_runs(clean, hits)
     return (r.where(F.col("next_ping_id").isNotNull())
              .select("vehicle_id", F.col("next_ping_id").alias("ping_id"),
                      F.col("next_moment").alias("moment"), "station_id"))

@@ -107,7 +107,7 @@ def fence_notifications_encode(spark: SparkSession, base_dir: str,
     """Hits and exits published as geofence notifications."""
     f = Fleet(spark, base_dir)
     hits = f.hits_with_positions
-    runs = geofence._runs(f.clean_pings, f.hits)
+    runs = geofence.station_runs(f.clean_pings, f.hits)
     exits = runs.where(F.col("next_ping_id").isNotNull()).select(
         F.col("next_ping_id").alias("ping_id"), "station_id", "last_ping_id")
     station_pos = hits.select(F.col("ping_id").alias("last_ping_id"), "station_id", "s_lat", "s_lon")

@@ -245,3 +245,19 @@ def test_replay_equals_board_at_each_second(spark):
         want = {(r.vehicle_id, r.ms_until_arrival) for r in board.station_board(named, as_of).collect()}
         got = {(r.vehicle_id, r.ms_until_arrival) for r in replay.where(F.col("as_of") == F.lit(as_of)).collect()}
         assert got == want, s
+
+
+def test_fence_notifications_are_well_formed(spark, sf_small):
+    from arrivalcast.plans import batch
+    out = batch.fence_notifications_encode(spark, sf_small).collect()
+    hits = batch.geofence_hits(spark, sf_small).count()
+    exits = batch.geofence_exits(spark, sf_small).count()
+    assert len(out) == hits + exits
+    for r in out:
+        doc = json.loads(r.value)
+        assert doc["detect"] == "roam" and doc["id"] == r.msg_key and doc["time"].endswith("Z")
+        assert doc["object"]["type"] == "Point" and len(doc["object"]["coordinates"]) == 2
+        member = doc[r.kind]
+        assert member["id"] == str(r.station_id)
+        assert ("meters" in member) == (r.kind == "nearby")
+        assert "route" in doc["fields"]
