@@ -480,3 +480,11 @@ nm AS (
 SELECT per.station_id, per.window_start, per.vehicle_id, per.window_start + INTERVAL 1 SECOND AS window_end,
        nm.sname AS station_name, per.togo_ms AS ms_until_arrival
 FROM per JOIN nm USING (station_id, window_start)"""
+
+TRAVEL_SAMPLES_INGEST_CLOCK_SQL = _with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE) + f"""
+SELECT p.ping_id, a.ping_id AS arrival_ping_id, a.station_id, p.vehicle_id, p.route, p.name,
+       p.lat, p.lon, a.moment AS arrival_ts, ap.ingest_ts AS arrival_ingest_ts,
+       {_ms_between("p.moment", "a.moment")} AS togo_ms
+FROM clean p JOIN hits a ON a.vehicle_id = p.vehicle_id
+JOIN clean ap ON ap.ping_id = a.ping_id
+WHERE ap.ingest_ts >= p.ingest_ts AND ap.ingest_ts <= p.ingest_ts + INTERVAL 1 HOUR"""

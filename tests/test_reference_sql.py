@@ -45,6 +45,7 @@ CASES = {
     "ksql_route_observations": ref.KSQL_ROUTE_OBSERVATIONS_SQL,
     "learn_routes_from_fence_log": ref.LEARN_ROUTES_FROM_FENCE_LOG_SQL,
     "travel_samples_from_fence_log": ref.TRAVEL_SAMPLES_FROM_FENCE_LOG_SQL,
+    "travel_samples_ingest_clock": ref.TRAVEL_SAMPLES_INGEST_CLOCK_SQL,
 }
 
 
