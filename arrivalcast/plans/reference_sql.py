@@ -488,3 +488,9 @@ SELECT p.ping_id, a.ping_id AS arrival_ping_id, a.station_id, p.vehicle_id, p.ro
 FROM clean p JOIN hits a ON a.vehicle_id = p.vehicle_id
 JOIN clean ap ON ap.ping_id = a.ping_id
 WHERE ap.ingest_ts >= p.ingest_ts AND ap.ingest_ts <= p.ingest_ts + INTERVAL 1 HOUR"""
+
+MODEL_CHANGELOG_COALESCED_SQL = f"""
+SELECT route, geohash, station_id, {_floor_us("version_ts", 1_000_000)} AS interval_start,
+       max(version_ts) AS version_ts, arg_max(n, version_ts) AS n,
+       arg_max(sum_ms, version_ts) AS sum_ms, arg_max(avg_ms, version_ts) AS avg_ms
+FROM ({MODEL_CHANGELOG_SQL}) GROUP BY 1, 2, 3, 4"""

@@ -46,6 +46,7 @@ CASES = {
     "learn_routes_from_fence_log": ref.LEARN_ROUTES_FROM_FENCE_LOG_SQL,
     "travel_samples_from_fence_log": ref.TRAVEL_SAMPLES_FROM_FENCE_LOG_SQL,
     "travel_samples_ingest_clock": ref.TRAVEL_SAMPLES_INGEST_CLOCK_SQL,
+    "model_changelog_coalesced": ref.MODEL_CHANGELOG_COALESCED_SQL,
 }
 
 
