@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrivalcast.llm.chat import render_chats
 from arrivalcast.llm.language import fit_language_model, label_languages
+from arrivalcast.llm.licenses import license_templates, scan_licenses
 from arrivalcast.llm.quality import fit_line_model, score_quality
+from arrivalcast.llm.sharding import assign_shards
 
 QUALITY_THRESHOLD = 0.3
 
@@ -37,3 +40,19 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_line_model(docs.join(labels, "doc_id"), "text", "quality")
     scored = score_quality(docs, model, "text", [F.col("doc_id"), held_out.alias("held_out")])
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences named by the lines of each document."""
+    return scan_licenses(_table(spark, sf_dir, "documents"), license_templates(spark), "doc_id", "text")
+
+
+def document_shards(spark: SparkSession, sf_dir: str, max_bytes: int = 128 << 20) -> DataFrame:
+    """A shard of at most ``max_bytes`` bytes of text for every document."""
+    return assign_shards(_table(spark, sf_dir, "documents"), [F.col("doc_id")], F.octet_length("text"),
+                         [F.col("doc_id")], max_bytes)
+
+
+def rendered_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training texts of the conversations that no longer one continues."""
+    return render_chats(_table(spark, sf_dir, "conversations"))
