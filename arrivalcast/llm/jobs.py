@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.llm.chat import render_chats
+from arrivalcast.llm.jaccard_join import similar_texts
 from arrivalcast.llm.language import fit_language_model, label_languages
 from arrivalcast.llm.licenses import license_templates, scan_licenses
+from arrivalcast.llm.neighbours import fit_index, nearest_neighbours, usable_vectors
+from arrivalcast.llm.pieces import decode_pieces, encode_pieces
 from arrivalcast.llm.quality import fit_line_model, score_quality
 from arrivalcast.llm.sharding import assign_shards
 
@@ -56,3 +62,29 @@ def document_shards(spark: SparkSession, sf_dir: str, max_bytes: int = 128 << 20
 def rendered_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training texts of the conversations that no longer one continues."""
     return render_chats(_table(spark, sf_dir, "conversations"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str, probe_share: float = 0.6) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, from the nearest ``probe_share`` of the lists."""
+    vectors = usable_vectors(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    index = fit_index(vectors)
+    found = nearest_neighbours(vectors, vectors.where("key % 100 = 0"), index,
+                               probes=math.ceil(probe_share * len(index.centres)))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"),
+                        F.col("distance").alias("score"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text again."""
+    model = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, sf_dir, "documents").select("doc_id", F.col("text"), F.xxhash64("text").alias("digest"))
+    encoded = encode_pieces(docs, model, "text").withColumn("n_tokens", F.size("tokens"))
+    kept = encoded.withColumn("copy", F.col("tokens"))
+    return decode_pieces(kept, model, "copy").select(
+        "doc_id", "n_tokens", "tokens", (F.xxhash64("text") == F.col("digest")).alias("round_trip"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word triples."""
+    found = similar_texts(_table(spark, sf_dir, "documents"), "doc_id", "text", n=3, min_percent=90)
+    return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))

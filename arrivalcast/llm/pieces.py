@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -22,10 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 BLANK = "▁"
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 1_000_000
 _RUNS = re.compile(f"{BLANK}+[^{BLANK}\n]*|\n|[^{BLANK}\n]+")
 
 
+class _Words(dict):
+    """Encoded words; one that is missing is encoded and remembered."""
+
+    def __init__(self, transducer: PieceTransducer) -> None:
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, word: str) -> bytes:
+        code = self[word] = self.transducer.encode_word(word) if word else b""
+        return code
+
+
 @dataclass
 class PieceTransducer:
     """Arcs and border weights of one model; words met before are remembered up to a bound."""
@@ -39,8 +52,10 @@ class PieceTransducer:
     longest: int = 1
     heads: dict[str, list] = field(default_factory=dict)
     tails: dict[str, list] = field(default_factory=dict)
-    border: dict[tuple[str, str], bool] = field(default_factory=dict)
-    words: dict[str, bytes] = field(default_factory=dict)
+    border: dict[str, dict[str, bool]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.words = _Words(self)
 
     def _add_char(self, char: str) -> None:
         self.heads[char] = self.tails[char] = [(char, -1.0, math.inf)]
@@ -74,47 +89,70 @@ class PieceTransducer:
                     return False
         return True
 
+    def _new_border(self, left: str, right: str) -> bool:
+        """Compute and remember one border weight; unknown characters get their state here."""
+        for char in (left, right):
+            if char not in self.heads:
+                self._add_char(char)
+        free = self.border.setdefault(left, {})[right] = self._may_follow(left, right)
+        return free
+
     def shortest_path(self, word: str) -> list[str]:
-        """The pieces of a word; characters without a piece stay single."""
-        last = [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece in self.heads or end - start == 1:
-                    if piece not in self.heads:
-                        self._add_char(piece)
-                    if start:
-                        pair = (last[start], piece)
-                        free = self.border.get(pair)
-                        if free is None:
-                            free = self.border[pair] = self._may_follow(*pair)
-                        if not free:
-                            continue
-                    last[end] = piece
-                    break
-        path, end = [], len(word)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _encode_word(self, word: str) -> bytes:
-        body = word.lstrip(BLANK)
-        blanks = len(word) - len(body)
-        path = self.shortest_path(BLANK * bool(blanks) + body)
-        if blanks and path[0] == BLANK:
-            path = path[1:]
+        """The pieces of a word; characters without a piece stay single.
+
+        All finite paths to a position are the same path, so the first one
+        found is the shortest.  Long arcs are tried first, and a position from
+        which the end cannot be reached is never entered again.
+        """
+        heads, border, size = self.heads, self.border, len(word)
+        path, at, end, dead = [], 0, min(size, self.longest), None
+        while at < size:
+            piece = word[at:end]
+            if end - at > 1 and piece not in heads:
+                end -= 1
+                continue
+            free = dead is None or end not in dead
+            if free and path:
+                known = border.get(path[-1])
+                free = known.get(piece) if known else None
+                if free is None:
+                    free = self._new_border(path[-1], piece)
+            if free:
+                path.append(piece)
+                at = end
+                end = min(size, at + self.longest)
+                continue
+            while end - at == 1:
+                dead = dead or set()
+                dead.add(at)
+                end = at
+                at -= len(path.pop())
+            end -= 1
+        return path
+
+    def encode_word(self, word: str) -> bytes:
+        out, blanks = [], 0
+        if word.startswith(BLANK * 2) or word == BLANK:
+            body = word.lstrip(BLANK)
+            blanks = len(word) - len(body)
+            path = self.shortest_path(BLANK + body)
+            if path[0] == BLANK:
+                path = path[1:]
+            else:
+                blanks -= 1
         else:
-            blanks = max(0, blanks - 1)
-        out = []
+            path = self.shortest_path(word)
         while blanks:  # blanks join from the left, as long as there is a piece for them
             size = max(n for n in self.blanks if n <= blanks)
             out.append(self.blanks[size])
             blanks -= size
         for piece in path:
             known = self.ids.get(piece)
-            out += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return np.asarray(out, np.int32).tobytes()
+            if known is None:
+                out += [self.byte_ids[b] for b in piece.encode()]
+            else:
+                out.append(known)
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a text as packed 32-bit integers."""
@@ -129,13 +167,7 @@ class PieceTransducer:
         if len(words) > MAX_CACHED_WORDS:
             words.clear()
             self.border.clear()
-        try:
-            return b"".join([words[part] for part in parts])
-        except KeyError:
-            for part in parts:
-                if part not in words:
-                    words[part] = self._encode_word(part) if part else b""
-            return b"".join([words[part] for part in parts])
+        return b"".join([words[part] for part in parts])
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become replacement characters."""
