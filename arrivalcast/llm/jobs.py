@@ -16,6 +16,7 @@ from arrivalcast.llm.neighbours import fit_index, nearest_neighbours, usable_vec
 from arrivalcast.llm.pieces import decode_pieces, encode_pieces
 from arrivalcast.llm.quality import fit_line_model, score_quality
 from arrivalcast.llm.sharding import assign_shards
+from arrivalcast.llm.suffix_dedup import remove_repeated_passages
 
 QUALITY_THRESHOLD = 0.3
 
@@ -88,3 +89,10 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their word triples."""
     found = similar_texts(_table(spark, sf_dir, "documents"), "doc_id", "text", n=3, min_percent=90)
     return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without passages of 50 bytes that an earlier one has."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, "doc_id", "text", length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
