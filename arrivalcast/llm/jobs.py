@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.llm.chat import render_chats
+from arrivalcast.llm.decontaminate import find_leaks
 from arrivalcast.llm.jaccard_join import similar_texts
 from arrivalcast.llm.language import fit_language_model, label_languages
 from arrivalcast.llm.licenses import license_templates, scan_licenses
@@ -96,3 +97,10 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs, "doc_id", "text", length=50).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or paraphrased."""
+    found = find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"),
+                       "doc_id", "text", "item_id", "text")
+    return found.withColumnRenamed("item", "item_id")

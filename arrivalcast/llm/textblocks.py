@@ -14,6 +14,7 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -51,13 +52,14 @@ def _chunks(column) -> Iterator[tuple[pa.Array, int]]:
         base += len(part)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run of non-space bytes, and each text's first word.
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are no ``breaks``, and each text's first word.
 
     Words never cross texts.  The third array has one entry more than there
     are texts, so text i has words ``first[i]:first[i + 1]``.
     """
-    solid = ~SPACE[data]
+    solid = ~breaks[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = cut[:-1].copy()
