@@ -27,7 +27,7 @@ from arrivalcast.llm.textblocks import (
     word_spans,
 )
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 CELL_WORDS = 16
 MAX_ITEMS = 5000
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.components import connected_components
 from arrivalcast.llm.textblocks import LOWER, mix, span_hashes, text_slices, word_spans
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 17
 COUNTERS = 1 << 20
 _BLOCK = 1 << 14
 

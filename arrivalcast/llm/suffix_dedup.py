@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.llm.textblocks import mix, running_total, span_hashes, text_slices
+from arrivalcast.llm.textblocks import running_total, span_hashes, text_slices
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 15  # what a slice's numbers take stays in a core's cache
 BLOCK_BYTES = 8 << 20
 _GRAM = 16
 _LAST = (1 << 63) - 1
+_BYTES = np.random.default_rng(3).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -34,22 +35,22 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     n, width = len(data), length - _GRAM + 1
     if n < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    padded = np.concatenate([data, np.zeros(_GRAM, np.uint8)])
-    eight = np.ndarray((n + 8,), "<u8", padded.tobytes(), strides=(1,))
-    grams = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
-    grams ^= grams >> np.uint64(29)
-    grams += eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    grams = mix(grams)
-    rows = -(-n // width)
-    square = np.full(rows * width, np.uint64(0xFFFFFFFFFFFFFFFF))
-    square[:n] = grams
-    square = square.reshape(rows, width)
-    ahead = np.minimum.accumulate(square, 1).ravel()
-    behind = np.minimum.accumulate(square[:, ::-1], 1)[:, ::-1].ravel()
+    grams = _BYTES[data]
+    for step, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9), (8, 0xD6E8FEB86659FD93)):
+        ahead = grams[step:]
+        grams = grams[:-step] * np.uint64(factor)
+        grams += ahead
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(0x94D049BB133111EB)
+    low, span = grams, 1
+    while span < width:  # minima over 2, 4, 8 … positions, and at last over ``width``
+        step = min(span, width - span)
+        low = np.minimum(low[:-step], low[step:])
+        span += step
     count = n - length + 1
-    low = np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
-    stop = np.repeat(offsets[1:], np.diff(offsets))[:count]
-    inside = np.arange(length, length + count) <= stop
+    inside = np.ones(count, bool)
+    for end in offsets[1:-1].tolist():
+        inside[max(0, end - length + 1):end] = False
     turn = np.ones(count + 1, bool)
     turn[1:-1] = low[1:] != low[:-1]
     turn[1:-1] |= ~inside[1:] | ~inside[:-1]
@@ -124,6 +125,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
     others = [F.col(f"`{c}`") for c in texts.columns if c != text]
     total = texts.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
+    buckets = 4 * blocks  # sorting suffixes takes about a hundred bytes of memory for each
     docs = texts.select(
         F.struct(*others).alias("keep"), F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("doc"),
         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body"),
@@ -147,7 +149,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
         if len(start):
             several = np.minimum.reduceat(owner, start) != np.maximum.reduceat(owner, start)
         distinct, block = anchors[start], group["block"][0].as_py()
-        order, ranges = _in_buckets(distinct, blocks)
+        order, ranges = _in_buckets(distinct, buckets)
         distinct, several = distinct[order], several[order]
         return _rows({"bucket": [r[0] for r in ranges], "block": [block] * len(ranges),
                       "single": [distinct[a:b][~several[a:b]].tobytes() for _, a, b in ranges],
@@ -164,7 +166,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
         return _rows({"block": group["block"].to_pylist(), "anchors": own}, shared_schema)
 
     segment_schema = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("names", pa.binary()),
-                                ("sizes", pa.binary()), ("first", pa.binary()), ("last", pa.binary()),
+                                ("sizes", pa.binary()), ("first", pa.binary()), ("several", pa.binary()),
                                 ("bytes", pa.binary())])
 
     def cut_segments(group: pa.Table, reply: pa.Table) -> pa.Table:
@@ -188,13 +190,13 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
         if not parts[0]:
             return _rows({f.name: [] for f in segment_schema}, segment_schema)
         anchors, names, low, high, body = (np.concatenate(p) for p in parts)
-        order, ranges = _in_buckets(anchors, blocks)
+        order, ranges = _in_buckets(anchors, buckets)
         names, low, high, body = names[order], low[order], high[order], body[order]
         sizes = np.array([len(b) for b in body], np.int32)
         return _rows({"bucket": [r[0] for r in ranges],
                       "block": [group["block"][0].as_py()] * len(ranges),
                       **{c: [v[a:b].tobytes() for _, a, b in ranges]
-                         for c, v in (("names", names), ("sizes", sizes), ("first", low), ("last", high))},
+                         for c, v in (("names", names), ("sizes", sizes), ("first", low), ("several", low != high))},
                       "bytes": [b"".join(body[a:b]) for _, a, b in ranges]}, segment_schema)
 
     passage_schema = pa.schema([("block", pa.int32()), ("names", pa.binary()), ("begin", pa.binary()),
@@ -204,7 +206,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
         read = lambda c, t: [np.frombuffer(b, t) for b in group[c].to_pylist()]
         per_row = read("names", np.uint64)
         names, sizes = np.concatenate(per_row), np.concatenate(read("sizes", np.int32)).astype(np.int64)
-        low, high = np.concatenate(read("first", np.int64)), np.concatenate(read("last", np.int64))
+        low, several = np.concatenate(read("first", np.int64)), np.concatenate(read("several", bool))
         data, begin = np.concatenate(read("bytes", np.uint8)), running_total(sizes)
         _, at, same = np.unique(names, return_index=True, return_inverse=True)
         first = np.full(len(at), _LAST)
@@ -231,7 +233,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
             count = run_of[own + 1] - run_of[own]
             row = np.repeat(np.arange(len(own)), count)
             run = run_of[own][row] + np.arange(len(row)) - running_total(count)[:-1][row]
-            use = earliest[runs[run]] < high[edge[i]:edge[i + 1]][row]
+            use = (earliest[runs[run]] < low[edge[i]:edge[i + 1]][row]) | several[edge[i]:edge[i + 1]][row]
             row, run = row[use], run[use]
             shift = base[:-1][segment[runs[run]]]
             for name, values in (("names", per_row[i][row]), ("begin", (runs[run] - shift).astype(np.int32)),
@@ -278,7 +280,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
     anchors = docs.groupBy("block").applyInArrow(list_anchors, "bucket int, block int, single binary, several binary")
     shared = anchors.groupBy("bucket").applyInArrow(share_anchors, "block int, anchors binary")
     segments = docs.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        cut_segments, "bucket int, block int, names binary, sizes binary, first binary, last binary, bytes binary")
+        cut_segments, "bucket int, block int, names binary, sizes binary, first binary, several binary, bytes binary")
     passages = segments.groupBy("bucket").applyInArrow(match_segments, ddl)
     out = docs.groupBy("block").cogroup(passages.groupBy("block")).applyInArrow(cut_passages, kept_schema)
     names = [c for c in texts.columns if c != text]
