@@ -67,16 +67,23 @@ def suffix_intervals(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     """
     n = len(text)
     ring = np.concatenate([text, np.resize(text, 8)])
-    rank = np.ndarray((n,), ">u8", ring.tobytes(), strides=(1,)).astype(np.uint64)
-    span = 8
-    while True:
-        order = np.argsort(rank, kind="stable")
-        value = rank[order]
-        dense = np.zeros(n, np.uint64)
-        dense[order] = running_total(value[1:] != value[:-1]).astype(np.uint64)
-        if span >= length or dense[order[-1]] == n - 1:
+    first = np.ndarray((n,), ">u8", ring.tobytes(), strides=(1,)).astype(np.uint64)
+    order = np.argsort(first)
+    new = np.ones(n + 1, bool)  # a row that begins a group of suffixes not yet told apart
+    new[1:-1] = np.diff(first[order]) != 0
+    rows, rank, span = np.arange(n), np.zeros(n, np.uint32), 8
+    rank[order] = np.maximum.accumulate(np.where(new[:-1], rows, 0))
+    while span < length:
+        rows = rows[~(new[rows] & new[rows + 1])]
+        if not len(rows):
             break
-        rank = dense * np.uint64(n) + np.roll(dense, -span)
+        suffix = order[rows]
+        pair = rank[suffix].astype(np.uint64) << np.uint64(32) | rank[(suffix + span) % n]
+        turn = np.argsort(pair)
+        suffix, pair = suffix[turn], pair[turn]
+        order[rows] = suffix
+        new[rows[1:]] |= pair[1:] != pair[:-1]
+        rank[suffix] = np.maximum.accumulate(np.where(new[rows], rows, 0))
         span *= 2
     # Backward extension: rows of the transform with the same byte, taken in order,
     # are neighbours again one byte further to the left.
@@ -86,7 +93,8 @@ def suffix_intervals(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     first = before[lf]
     parted[0] = True
     parted[1:] = first[1:] != first[:-1]
-    target = np.flatnonzero(~parted)
+    lf = lf.astype(np.int32)
+    target = np.flatnonzero(~parted).astype(np.int32)
     upper, lower = lf[target - 1], lf[target]
     for _ in range(1, length):
         total = np.cumsum(parted, dtype=np.int32)
@@ -150,7 +158,7 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
             several = np.minimum.reduceat(owner, start) != np.maximum.reduceat(owner, start)
         distinct, block = anchors[start], group["block"][0].as_py()
         order, ranges = _in_buckets(distinct, buckets)
-        distinct, several = distinct[order], several[order]
+        distinct, several = _short(distinct[order]), several[order]
         return _rows({"bucket": [r[0] for r in ranges], "block": [block] * len(ranges),
                       "single": [distinct[a:b][~several[a:b]].tobytes() for _, a, b in ranges],
                       "several": [distinct[a:b][several[a:b]].tobytes() for _, a, b in ranges]}, anchor_schema)
@@ -158,8 +166,8 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
     shared_schema = pa.schema([("block", pa.int32()), ("anchors", pa.binary())])
 
     def share_anchors(group: pa.Table) -> pa.Table:
-        single = [np.frombuffer(b, np.uint64) for b in group["single"].to_pylist()]
-        several = [np.frombuffer(b, np.uint64) for b in group["several"].to_pylist()]
+        single = [np.frombuffer(b, np.uint32) for b in group["single"].to_pylist()]
+        several = [np.frombuffer(b, np.uint32) for b in group["several"].to_pylist()]
         seen = np.sort(np.concatenate(single + several))
         shared = np.unique(np.concatenate([seen[1:][seen[1:] == seen[:-1]], *several]))
         own = [np.concatenate([s[_among(s, shared)], t]).tobytes() for s, t in zip(single, several)]
@@ -170,12 +178,12 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
                                 ("bytes", pa.binary())])
 
     def cut_segments(group: pa.Table, reply: pa.Table) -> pa.Table:
-        shared = np.sort(np.frombuffer(b"".join(reply["anchors"].to_pylist()), np.uint64))
+        shared = np.sort(np.frombuffer(b"".join(reply["anchors"].to_pylist()), np.uint32))
         parts = ([], [], [], [], [])
         keys = group["doc"].to_numpy()
         for lo, _, data, offsets in text_slices(group["body"] if len(shared) else group["body"][:0], SLICE_BYTES):
             anchors, begin, end = anchor_runs(data, offsets, length)
-            use = _among(anchors, shared)
+            use = _among(_short(anchors), shared)
             anchors, begin, end = anchors[use], begin[use], end[use] + length - 1
             owner = keys[lo + np.searchsorted(offsets, begin, side="right") - 1]
             names = span_hashes(data, begin, end)
@@ -287,6 +295,11 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
     return out.select(*(F.col("keep").getField(c).alias(c) for c in names), "kept", "n_bytes", "n_removed", "n_spans")
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to rule out anchors of one text, as a chance match only adds work."""
+    return (anchors >> np.uint64(32)).astype(np.uint32)
+
+
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Which values occur in a sorted array."""
     if not len(ordered):
