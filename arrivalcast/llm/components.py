@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the links (columns ``a`` and ``b``) with the smallest node it reaches.
 
-    Each round points every node at the neighbour with the smallest hash, if
-    that is below its own, and merges it there; hashes change by the round, so
-    that long chains shrink as fast as stars.  Returns node and component.
+    The first round merges every node into its smallest neighbour, if that is
+    below itself, which settles stars around a first text.  Later rounds go by
+    hashes that change each time, so that long chains shrink as fast.  Returns
+    node and component.
     """
     edges = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
-    turn = 0
+    turn = -1
     while not edges.isEmpty():
         turn += 1
-        priority = lambda c: F.struct(F.xxhash64(c, F.lit(turn)), F.col(c))
+        priority = lambda c: F.struct(F.xxhash64(c, F.lit(turn)) if turn else F.lit(0), F.col(c))
         hook = edges.groupBy("a").agg(F.min(priority("b")).alias("best")).where(
             F.col("best") < priority("a")).select("a", F.col("best.b").alias("to"))
         onward = hook.select(F.col("a").alias("to"), F.col("to").alias("next"))

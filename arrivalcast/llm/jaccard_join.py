@@ -70,9 +70,11 @@ def _count_grams(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _ranked_sets(data, offsets, n, rarity):
-    """Each text's distinct n-grams, rare ones first: an order that all texts share."""
+    """Each text's distinct n-grams, rare ones first if counts are given: an order that all texts share."""
     grams, begin = _grams(data, offsets, n)
-    ranked = (rarity[(grams >> np.uint64(44)).astype(np.int64)] << np.uint64(58)) | (grams & np.uint64((1 << 58) - 1))
+    ranked = grams & np.uint64((1 << 58) - 1)
+    if rarity is not None:
+        ranked |= rarity[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
     return [np.unique(ranked[a:b]) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
 
 
@@ -88,7 +90,7 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
     """
     docs = texts.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     counts = _count_grams(docs.select("text"), n)
-    rarity = np.log2(np.maximum(counts, 1)).astype(np.uint64)
+    rarity = np.log2(np.maximum(counts, 1)).astype(np.uint8)
 
     def describe(batches):
         for batch in batches:
@@ -157,15 +159,13 @@ def _enough(size: str, other: str, min_percent: int, slack: int = 1):
 
 def _verify(docs: DataFrame, pairs: DataFrame, n: int, min_percent: int) -> DataFrame:
     """The pairs of texts whose whole n-gram sets are similar enough."""
-    flat = np.zeros(COUNTERS, np.uint64)
-
     def compare(batches):
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             right = text_slices(batch.column(3), SLICE_BYTES)
-            b_sets = (s for _, _, data, offsets in right for s in _ranked_sets(data, offsets, n, flat))
+            b_sets = (s for _, _, data, offsets in right for s in _ranked_sets(data, offsets, n, None))
             left = text_slices(batch.column(2), SLICE_BYTES)
-            a_sets = (s for _, _, data, offsets in left for s in _ranked_sets(data, offsets, n, flat))
+            a_sets = (s for _, _, data, offsets in left for s in _ranked_sets(data, offsets, n, None))
             for i, (a, b) in enumerate(zip(a_sets, b_sets)):
                 both = np.concatenate([a, b])
                 both.sort()
