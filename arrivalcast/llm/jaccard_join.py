@@ -19,6 +19,7 @@ from arrivalcast.llm.textblocks import LOWER, mix, span_hashes, text_slices, wor
 
 SLICE_BYTES = 1 << 17
 COUNTERS = 1 << 20
+LEADERS = 4
 _BLOCK = 1 << 14
 
 
@@ -120,18 +121,25 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
     shared = postings.join(postings.groupBy("gram").agg(
         F.count("*").alias("texts"), F.min("doc").alias("first")).where("texts > 1"), "gram").checkpoint()
 
-    # Most texts of a group link to its first one.  Once these links are known,
-    # only pairs across what they connect are left to look at.
+    # Most texts of a group link to its first one, and most others to one of a few
+    # drawn at random.  Once these links are known, only pairs across what they
+    # connect are left to look at, and all of those are.
     sizes = shared.select(F.col("doc").alias("first"), F.col("n_grams").alias("first_size")).distinct()
     stars = (shared.where("doc <> first").groupBy("doc", "n_grams", "first").agg(F.count("*").alias("common"))
              .join(sizes, "first").where(_enough("n_grams", "first_size", min_percent, slack=2))
              .select(F.col("first").alias("a"), F.col("doc").alias("b")))
     links = _verify(docs, stars, n, min_percent).checkpoint()
-    known = connected_components(links)
-    grouped = shared.join(known.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "gram", "doc", "n_grams", F.coalesce("component", "doc").alias("group"))
-    mixed = grouped.join(grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                         .where("low < high").select("gram"), "gram").checkpoint()
+    mixed = _mixed_postings(shared, links).checkpoint()
+    leaders = mixed.groupBy("gram").agg(F.array(*(
+        F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("draw"), "doc", "n_grams", "group"))
+        for turn in range(LEADERS))).alias("leaders")).select("gram", F.explode("leaders").alias("leader"))
+    drawn = (mixed.join(leaders, "gram").where(F.col("group") != F.col("leader.group"))
+             .select("doc", "n_grams", F.col("leader.doc").alias("first"), F.col("leader.n_grams").alias("first_size"))
+             .groupBy("doc", "n_grams", "first", "first_size").agg(F.count("*").alias("common"))
+             .where(_enough("n_grams", "first_size", min_percent, slack=2))
+             .select(F.least("first", "doc").alias("a"), F.greatest("first", "doc").alias("b")).distinct())
+    links = links.union(_verify(docs, drawn, n, min_percent)).checkpoint()
+    mixed = _mixed_postings(shared, links).checkpoint()
     other = mixed.select("gram", F.col("doc").alias("b"), F.col("n_grams").alias("size_b"),
                          F.col("group").alias("group_b"))
     across = (mixed.join(other, "gram").where(
@@ -147,6 +155,15 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
             .select(F.col("doc").alias(key), "n_grams", F.coalesce("component", "doc").alias("component")))
 
 
+def _mixed_postings(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The n-grams of texts that no links connect yet, with the group of each text."""
+    known = connected_components(links).withColumnRenamed("node", "doc")
+    grouped = shared.join(known, "doc", "left").select(
+        "gram", "doc", "n_grams", F.coalesce("component", "doc").alias("group"))
+    return grouped.join(grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                        .where("low < high").select("gram"), "gram")
+
+
 def _enough(size: str, other: str, min_percent: int, slack: int = 1):
     """Whether ``common`` rare n-grams allow two sets of these sizes to link.
 
