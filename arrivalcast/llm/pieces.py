@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -53,6 +54,7 @@ class PieceTransducer:
     heads: dict[str, list] = field(default_factory=dict)
     tails: dict[str, list] = field(default_factory=dict)
     border: dict[str, dict[str, bool]] = field(default_factory=dict)
+    table: tuple | None = None
 
     def __post_init__(self) -> None:
         self.words = _Words(self)
@@ -176,6 +178,32 @@ class PieceTransducer:
         return text[1:] if self.dummy_prefix and text[:1] == " " else text
 
 
+    def decode_column(self, column: pa.ListArray) -> pa.Array:
+        """Decode many texts at once by copying the bytes of all their pieces."""
+        if self.table is None:
+            sizes = np.array([len(b) for b in self.bytes_of])
+            self.table = sizes, np.cumsum(sizes) - sizes, np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        sizes, place, letters = self.table
+        ids = column.flatten().to_numpy()
+        counts = column.value_lengths().fill_null(0).to_numpy()
+        size = sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        data = letters[np.repeat(place[ids] - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate([[0], np.cumsum(counts)])]
+        keep = np.ones(len(data), bool)
+        begin = bounds[:-1][np.diff(bounds) > 0]
+        keep[begin] = (data[begin] != 32) | (not self.dummy_prefix)
+        bounds = np.concatenate([[0], np.cumsum(keep)])[bounds]
+        text = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(bounds.astype(np.int64)),
+                                                                      pa.py_buffer(data[keep])])
+        try:
+            text.validate(full=True)
+        except pa.ArrowInvalid:  # ids that no text gives
+            text = pa.array([self.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in column],
+                            pa.large_string())
+        return pc.if_else(column.is_null(), pa.scalar(None, pa.string()), text.cast(pa.string()))
+
+
 _compiled: dict[bytes, PieceTransducer] = {}
 
 
@@ -243,8 +271,7 @@ def decode_pieces(rows: DataFrame, model_path: str, tokens: str = "tokens", text
 
     def decode(column: pa.Array) -> pa.Array:
         transducer = compile_transducer(model)
-        return pa.array([None if value.as_py() is None else transducer.decode(value.values.to_numpy().tolist())
-                         for value in column], pa.string())
+        return transducer.decode_column(column)
 
     return _map_column(rows, keep, tokens, text, "string", decode)
 
