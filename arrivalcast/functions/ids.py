@@ -6,7 +6,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only, nothing before or after.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+# The look-ahead rules out a final line break, which "$" alone lets pass.
+PLAIN_INTEGER = r"^[+-]?[0-9]+(?![^0-9])$"
 
 
 def _col(c) -> Column:
@@ -37,7 +38,7 @@ def string_to_int(text) -> Column:
 
 # The SQL body of string_to_int, the same expression as parse_int32.
 STRING_TO_INT_SQL_BODY = (
-    "CASE WHEN regexp_like(t, '^[+-]?[0-9]+$') THEN try_cast(t AS INT) END")
+    f"CASE WHEN regexp_like(t, '{PLAIN_INTEGER}') THEN try_cast(t AS INT) END")
 
 
 def register_sql_functions(spark: SparkSession) -> None:

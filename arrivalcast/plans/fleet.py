@@ -8,7 +8,8 @@ way the live system writes each stage to a log for the next one.  That cuts
 the lineage, so a job that uses hits twice does not compute them twice, a
 lost executor only repeats work since the last written stage, and later
 stages read columnar files with pushed-down filters.  Within one
-application, every job over the same folder reuses the written stages.
+application, every job over the same files reuses the written stages; once a
+log gains, loses or changes a file, the next job writes them anew.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ from ..sources import eta, fence, pings, stations
 from ..session import new_run_dir
 from ..sources.logs import read_log
 
-# (application id, logs folder) -> folder holding that fleet's written stages.
-_STAGE_DIRS: dict[tuple[str, str], str] = {}
+# (application id, logs folder, state of its files) -> folder holding the written stages.
+_STAGE_DIRS: dict[tuple[str, str, str], str] = {}
 _WRITTEN: set[str] = set()
+_WRITING: dict[str, threading.Lock] = {}
 _LOCK = threading.Lock()
 
+# The logs that stages are built from.
+STAGE_LOGS = ("pings", "station_log")
+
 
 def forget_stages() -> None:
-    """Make the next jobs recompute and rewrite every stage (e.g. after new data landed)."""
+    """Make the next jobs recompute and rewrite every stage, even if no file has changed."""
     with _LOCK:
         _STAGE_DIRS.clear()
         _WRITTEN.clear()
@@ -49,8 +54,16 @@ class Fleet:
         self.base_dir = base_dir
         self.materialize = materialize
 
+    @cached_property
+    def _files(self) -> str:
+        """Names, sizes and times of the logs' files, as one digest; reads no content."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load([f"{self.base_dir}/{name}.parquet" for name in STAGE_LOGS])
+                 .select("path", "length", F.unix_micros("modificationTime")))
+        return files.agg(F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("*")))), 256)).first()[0]
+
     def _stage_dir(self) -> str:
-        key = (self.spark.sparkContext.applicationId, self.base_dir)
+        key = (self.spark.sparkContext.applicationId, self.base_dir, self._files)
         with _LOCK:
             if key not in _STAGE_DIRS:
                 _STAGE_DIRS[key] = new_run_dir(self.spark, "fleet-stages")
@@ -62,10 +75,10 @@ class Fleet:
             return build()
         path = f"{self._stage_dir()}/{name}"
         with _LOCK:
-            done = path in _WRITTEN
-        if not done:
-            build().write.mode("overwrite").parquet(path)
-            with _LOCK:
+            writing = _WRITING.setdefault(path, threading.Lock())
+        with writing:  # a second job waits for the first to finish this stage
+            if path not in _WRITTEN:
+                build().write.mode("overwrite").parquet(path)
                 _WRITTEN.add(path)
         return self.spark.read.parquet(path)
 
@@ -106,8 +119,8 @@ class Fleet:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self.stage("candidates",
-                          lambda: routes.prediction_candidates(self.clean_pings, self.hits))
+        """Left lazy: there are several per ping, cheaper to make than to store."""
+        return routes.prediction_candidates(self.clean_pings, self.hits)
 
     # fence notifications
     @cached_property

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import parse_int32, parse_int64
+from ..functions.jsondoc import is_json_object
 from ..schemas import ETA_DOC
 
 _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -31,7 +32,7 @@ def parse_eta_feed(feed: DataFrame, distinct: bool = True) -> DataFrame:
         parse_int64(F.col("_doc.togo")).alias("togo_ms"),
         parse_int32(F.col("_doc._goto")).alias("station_id"),
         "ingest_ts", "msg_key", "value",
-        (F.col("value").isNotNull() & F.col("_doc._corrupt_record").isNull()).alias("valid"),
+        is_json_object(F.col("value"), F.col("_doc")).alias("valid"),
     )
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import parse_int32
+from ..functions.jsondoc import is_json_object
 from ..schemas import FENCE_DOC, FENCE_FIELDS, FENCE_NEARBY
 
 _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def _is_json_object(raw: F.Column, parsed: F.Column) -> F.Column:
-    return raw.isNotNull() & parsed.getField("_corrupt_record").isNull()
+# A date and a time of day; a shorter text would be completed with today's date.
+_FULL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 
 
 def parse_fence_events(events: DataFrame, distinct: bool = True) -> DataFrame:
@@ -35,13 +36,13 @@ def parse_fence_events(events: DataFrame, distinct: bool = True) -> DataFrame:
     nearby_raw = F.col("_doc.nearby")
     d = d.withColumn("_nb", F.from_json(nearby_raw, FENCE_NEARBY, _JSON_OPTS))
     d = d.withColumn("_fields", F.from_json(F.col("_doc.fields"), FENCE_FIELDS, _JSON_OPTS))
-    has_nearby = _is_json_object(nearby_raw, F.col("_nb"))
+    has_nearby = is_json_object(nearby_raw, F.col("_nb"))
     faraway = F.coalesce(F.array_contains(F.json_object_keys("value"), "faraway"), F.lit(False))
-    fields_ok = _is_json_object(F.col("_doc.fields"), F.col("_fields"))
+    fields_ok = is_json_object(F.col("_doc.fields"), F.col("_fields"))
     return d.select(
         "event_offset",
         F.col("_doc.id").alias("vehicle_id"),
-        F.try_to_timestamp(F.col("_doc.time")).alias("time"),
+        F.when(F.col("_doc.time").rlike(_FULL_TIME), F.try_to_timestamp(F.col("_doc.time"))).alias("time"),
         F.when(fields_ok, parse_int32(F.col("_fields.route"))).alias("route"),
         has_nearby.alias("has_nearby"),
         F.when(has_nearby, F.col("_nb.key")).alias("nearby_key"),
@@ -51,7 +52,7 @@ def parse_fence_events(events: DataFrame, distinct: bool = True) -> DataFrame:
         faraway.alias("faraway"),
         "ingest_ts",
         "msg_key", "value",
-        _is_json_object(F.col("value"), F.col("_doc")).alias("valid"),
+        is_json_object(F.col("value"), F.col("_doc")).alias("valid"),
     )
 
 

@@ -36,7 +36,9 @@ from ..sources import eta, fence, pings, stations
 from ..sources.logs import read_log, read_log_stream
 from . import sinks
 
-DEDUPE_DELAY = "1 hour"
+# How long record ids are remembered to drop redelivered copies.  A record later
+# than this is lost, so it is far above any delay with which files land.
+DEDUPE_DELAY = "60 days"
 ARRIVAL_WINDOW = "1 hour"
 BOARD_KEEP_SECONDS = 5
 
@@ -129,6 +131,7 @@ def travel_samples_stream(spark: SparkSession, source_dir: str, paths: StreamPat
 
     Both sides carry a watermark of ``lateness`` on ``moment``, which bounds
     the join state; pairs involving records later than that may be missed.
+    The hour itself does not depend on it.
     """
     s = read_log_stream(spark, source_dir, "pings", max_files_per_trigger)
     p = (pings.usable_pings(s).withWatermark("moment", lateness)
@@ -141,7 +144,7 @@ def travel_samples_stream(spark: SparkSession, source_dir: str, paths: StreamPat
                  F.col("moment").alias("arrival_ts"))
          .withWatermark("arrival_ts", lateness))
     cond = ((p["vehicle_id"] == a["a_vehicle_id"]) & (a["arrival_ts"] >= p["moment"])
-            & (a["arrival_ts"] <= p["moment"] + F.expr(f"INTERVAL {lateness}")))
+            & (a["arrival_ts"] <= p["moment"] + F.expr(f"INTERVAL {ARRIVAL_WINDOW}")))
     j = p.join(a, cond, "inner").select(
         "ping_id", "arrival_ping_id", "station_id", "vehicle_id", "route", "name", "lat", "lon",
         "arrival_ts", millis_between("moment", "arrival_ts").alias("togo_ms"))
