@@ -67,7 +67,7 @@ def _run(q: StreamingQuery) -> None:
 
 
 def station_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Station versions as a lookup table; re-read by each micro-batch that joins it."""
+    """Station versions as a lookup table, from the files that are there when the stream starts."""
     return stations.station_history(stations.decode_station_log(read_log(spark, base_dir, "station_log")))
 
 
