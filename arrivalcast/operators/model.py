@@ -11,6 +11,10 @@ values with ``max_by`` on a single ordering column.  Every step is then a
 hash aggregation with map-side combining (a struct or string result would
 force a sort of all samples), and the latest ping's name is attached by its
 id at the end, on the few aggregated rows.
+
+``sample_totals`` is that work up to the arrival time.  It has a small part of
+the samples' rows, and the model, its versions and the as-of predictions all
+start from it, so it is worth storing.
 """
 
 from __future__ import annotations
@@ -37,9 +41,9 @@ def _cell_to_text(df: DataFrame, precision: int) -> DataFrame:
     return df.withColumn("geohash", geohash_text("cell", precision))
 
 
-def _per_arrival(samples: DataFrame, precision: int, time_col: str = "arrival_ts") -> DataFrame:
+def _per_arrival(samples: DataFrame, precision: int) -> DataFrame:
     """Per key, arrival time and arrival: count, sum and the latest ping's values."""
-    return with_cell(samples, precision).groupBy(*CELL_KEY, time_col, "arrival_ping_id").agg(
+    return with_cell(samples, precision).groupBy(*CELL_KEY, "arrival_ts", "arrival_ping_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("togo_ms").alias("s"),
         F.max("ping_id").alias("p"), F.max_by("togo_ms", "ping_id").alias("t"),
         F.max_by("lat", "ping_id").alias("la"), F.max_by("lon", "ping_id").alias("lo"))
@@ -52,46 +56,37 @@ def _roll_up(df: DataFrame, keys: list[str], order: str) -> DataFrame:
         *[F.max_by(c, order).alias(c) for c in ("p", "t", "la", "lo")])
 
 
-def _per_version(samples: DataFrame, precision: int, time_col: str = "arrival_ts") -> DataFrame:
-    """Per key and distinct ``time_col``: the sample count, sum and latest sample."""
-    return _roll_up(_per_arrival(samples, precision, time_col), CELL_KEY + [time_col], "arrival_ping_id")
-
-
-def _ping_names(samples: DataFrame, pings: DataFrame | None) -> DataFrame:
-    src = pings if pings is not None else samples
-    return src.select(F.col("ping_id").alias("p"), F.col("name").alias("_name"))
+def sample_totals(samples: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
+    """Per key and distinct arrival time: the sample count ``n``, sum ``s`` and latest sample."""
+    return _roll_up(_per_arrival(samples, precision), CELL_KEY + ["arrival_ts"], "arrival_ping_id")
 
 
-def _attach_name(df: DataFrame, samples: DataFrame, pings: DataFrame | None) -> DataFrame:
-    """The name of the ping ``p``, from ``pings`` (one row per ping) or from the samples."""
-    names = _ping_names(samples, pings)
-    if pings is None:
-        names = names.join(df.select("p").distinct(), "p", "left_semi").dropDuplicates(["p"])
-    return df.join(names, "p", "left")
+def _attach_name(df: DataFrame, pings: DataFrame) -> DataFrame:
+    """The name of the ping ``p``, from ``pings`` (one row per ping)."""
+    return df.join(pings.select(F.col("ping_id").alias("p"), F.col("name").alias("_name")), "p", "left")
 
 
-def learn_travel_times(samples: DataFrame, precision: int = GEOHASH_PRECISION,
-                       pings: DataFrame | None = None) -> DataFrame:
+def learn_travel_times(totals: DataFrame, pings: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
     """Mean time to go per (route, cell, station) over all history.
 
     ``avg_ms`` is ``sum_ms div n``, truncated toward zero; ``name``, ``lat``
     and ``lon`` come from the group's latest sample.  Means below zero are
-    withheld.  ``pings`` (``ping_id``, ``name``), when given, is where the
-    latest sample's name is looked up; otherwise the samples are used.
+    withheld.  ``totals`` are the ``sample_totals``; the latest sample's name
+    is looked up in ``pings`` (``ping_id``, ``name``).
     """
-    per_key = _roll_up(_per_version(samples, precision), CELL_KEY, "arrival_ts")
-    out = _attach_name(_cell_to_text(per_key, precision), samples, pings)
+    per_key = _roll_up(totals, CELL_KEY, "arrival_ts")
+    out = _attach_name(_cell_to_text(per_key, precision), pings)
     return (out.withColumn("avg_ms", int_div("s", "n")).where(F.col("avg_ms") >= 0)
                .select(*MODEL_KEY, segment_key("route", "geohash", "station_id").alias("segment"),
                        "n", F.col("s").alias("sum_ms"), "avg_ms", F.col("_name").alias("name"),
                        F.col("la").alias("lat"), F.col("lo").alias("lon")))
 
 
-def learn_travel_times_last_sample(samples: DataFrame, precision: int = GEOHASH_PRECISION,
-                                   pings: DataFrame | None = None) -> DataFrame:
+def learn_travel_times_last_sample(totals: DataFrame, pings: DataFrame,
+                                   precision: int = GEOHASH_PRECISION) -> DataFrame:
     """The other reading of the estimator: the latest sample's time, not the mean."""
-    per_key = _roll_up(_per_version(samples, precision), CELL_KEY, "arrival_ts")
-    out = _attach_name(_cell_to_text(per_key, precision), samples, pings)
+    per_key = _roll_up(totals, CELL_KEY, "arrival_ts")
+    out = _attach_name(_cell_to_text(per_key, precision), pings)
     return out.select(*MODEL_KEY, "n", F.col("t").alias("avg_ms"), F.col("_name").alias("name"),
                       F.col("la").alias("lat"), F.col("lo").alias("lon"))
 
@@ -103,15 +98,14 @@ def _running(versions: DataFrame, time_col: str) -> DataFrame:
                .withColumn("avg_ms", int_div("sum_ms", "n_total")))
 
 
-def model_changelog(samples: DataFrame, precision: int = GEOHASH_PRECISION,
-                    pings: DataFrame | None = None) -> DataFrame:
+def model_changelog(totals: DataFrame, pings: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
     """The running mean of each key after each distinct arrival time.
 
     Versions with a negative mean are not published but still count toward
     later versions.  A key's last version equals its model row.
     """
-    run = _running(_per_version(samples, precision), "arrival_ts").where(F.col("avg_ms") >= 0)
-    out = _attach_name(_cell_to_text(run, precision), samples, pings)
+    run = _running(totals, "arrival_ts").where(F.col("avg_ms") >= 0)
+    out = _attach_name(_cell_to_text(run, precision), pings)
     return out.select(*MODEL_KEY, F.col("arrival_ts").alias("version_ts"),
                       F.col("n_total").alias("n"), "sum_ms", "avg_ms", F.col("_name").alias("name"),
                       F.col("la").alias("lat"), F.col("lo").alias("lon"))

@@ -4,9 +4,8 @@ A route's set only grows.  Everything here is derived from two small
 summaries of the hits, whose size depends on the network (routes, stations,
 days) and not on the number of pings: when each (route, station) pair was
 first seen, and the first and last hit of each route per UTC day.  Joining
-pings or hits to those summaries needs no shuffle of the large side when
-Spark broadcasts them, which adaptive execution decides from their measured
-size (falling back to a skew-split shuffle join when they are large).
+pings or hits to those summaries needs no shuffle of the large side: they are
+broadcast after a count of their rows, with a shuffle join beyond the limit.
 """
 
 from __future__ import annotations
@@ -15,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefn import utc_date
+from ..session import bounded_broadcast
 
 DAY_US = 86_400_000_000
+# Each row of a route summary lists the route's stations, so fewer rows may be broadcast than usual.
+SUMMARY_ROWS = 200_000
 
 
 def learn_routes(hits: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def route_changelog(hits: DataFrame) -> DataFrame:
     only needs its route's first-seen list, not the route's other hits.
     """
     order = ["moment", "ping_id", "station_id"]
-    seen = _first_seen(hits, order)
+    seen = bounded_broadcast(_first_seen(hits, order), SUMMARY_ROWS)
     h = hits.select("route", "ping_id", "station_id", "moment").join(seen, "route", "inner")
     here = F.struct(*[F.col(c) for c in order])
     stations = F.array_sort(F.transform(
@@ -91,7 +93,7 @@ def prediction_candidates(clean: DataFrame, hits: DataFrame) -> DataFrame:
     Only while the route was seen within the last day; passed stations are
     included, and the ping's own hits count.
     """
-    rd = route_days(hits)
+    rd = bounded_broadcast(route_days(hits), SUMMARY_ROWS)
     p = clean.select("ping_id", "vehicle_id", "route", "name", "lat", "lon", "moment",
                      utc_date("moment").alias("day"))
     j = p.join(rd, ["route", "day"], "inner")

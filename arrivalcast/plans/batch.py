@@ -216,12 +216,12 @@ def samples_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def learn_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return model.learn_travel_times(f.samples, pings=f.clean_pings)
+    return model.learn_travel_times(f.sample_totals, f.clean_pings)
 
 
 def learn_travel_times_last_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return model.learn_travel_times_last_sample(f.samples, pings=f.clean_pings)
+    return model.learn_travel_times_last_sample(f.sample_totals, f.clean_pings)
 
 
 def learn_travel_times_ingest_clock(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def learn_travel_times_ingest_clock(spark: SparkSession, base_dir: str) -> DataF
 
 def model_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return model.model_changelog(f.samples, pings=f.clean_pings)
+    return model.model_changelog(f.sample_totals, f.clean_pings)
 
 
 def model_changelog_coalesced(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,23 +245,23 @@ def model_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return predict.predict_arrivals(f.candidates, f.samples)
+    return predict.predict_arrivals(f.candidates, f.sample_totals)
 
 
 def predict_arrivals_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
     return predict.predict_arrivals_snapshot(
-        f.candidates, model.learn_travel_times(f.samples, pings=f.clean_pings))
+        f.candidates, model.learn_travel_times(f.sample_totals, f.clean_pings))
 
 
 def model_coverage_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return predict.model_coverage_by_route(f.candidates, predict.predict_arrivals(f.candidates, f.samples))
+    return predict.model_coverage_by_route(f.candidates, predict.predict_arrivals(f.candidates, f.sample_totals))
 
 
 def eta_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
-    return predict.eta_accuracy(predict.predict_arrivals(f.candidates, f.samples), f.hits)
+    return predict.eta_accuracy(predict.predict_arrivals(f.candidates, f.sample_totals), f.hits)
 
 
 def prediction_encode(spark: SparkSession, base_dir: str) -> DataFrame:

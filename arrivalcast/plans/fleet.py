@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import geofence, routes, samples
+from ..operators import geofence, model, routes, samples
 from ..sources import eta, fence, pings, stations
 from ..session import new_run_dir
 from ..sources.logs import read_log
@@ -117,6 +117,12 @@ class Fleet:
         the map side, so writing them out would cost more than it saves."""
         return samples.travel_samples(self.clean_pings, self.hits)
 
+    @cached_property
+    def sample_totals(self) -> DataFrame:
+        """The samples summed per model key and arrival time, which the model,
+        its versions and the predictions start from."""
+        return self.stage("sample_totals", lambda: model.sample_totals(self.samples))
+
     @cached_property
     def candidates(self) -> DataFrame:
         """Left lazy: there are several per ping, cheaper to make than to store."""

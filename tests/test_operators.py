@@ -158,12 +158,13 @@ def test_three_trips_end_to_end(spark):
     assert [r.stations for r in routes.learn_routes(hits).collect()] == [[0, 1]]
     smp = samples.travel_samples(clean, hits)
     assert smp.count() == 10
+    totals = model.sample_totals(smp)
     cand = routes.prediction_candidates(clean, hits)
     assert cand.count() == 11
-    pred = {(r.ping_id, r.station_id): r.togo_ms for r in predict.predict_arrivals(cand, smp).collect()}
+    pred = {(r.ping_id, r.station_id): r.togo_ms for r in predict.predict_arrivals(cand, totals).collect()}
     assert pred == {(4, 0): 30000, (4, 1): 70000, (5, 0): 0, (5, 1): 40000, (6, 1): 0,
                     (7, 0): 35500, (7, 1): 85000}
-    means = {(r.station_id, r.avg_ms) for r in model.learn_travel_times(smp).collect()}
+    means = {(r.station_id, r.avg_ms) for r in model.learn_travel_times(totals, clean).collect()}
     assert {(0, 35500), (1, 85000), (0, 0), (1, 49499), (1, 0)} == means
     assert routes.prediction_candidates_all_versions(clean, hits).select("ping_id", "station_id").distinct().count() == 11
 
@@ -183,11 +184,12 @@ def test_negative_means_are_withheld_but_count(spark):
             (5, 6, 8, "v", 1, "R", 10.0, 10.0, at(1000), -1), (7, 8, 8, "v", 1, "R", 10.0, 10.0, at(2000), 0)]
     smp = spark.createDataFrame(rows, "ping_id long, arrival_ping_id long, station_id int, vehicle_id string, "
                                       "route int, name string, lat double, lon double, arrival_ts timestamp, togo_ms long")
-    final = {r.station_id: r.avg_ms for r in model.learn_travel_times(smp).collect()}
+    totals = model.sample_totals(smp)
+    final = {r.station_id: r.avg_ms for r in model.learn_travel_times(totals, smp).collect()}
     assert final == {8: 0}
-    versions_ = sorted((r.station_id, r.avg_ms) for r in model.model_changelog(smp).collect())
+    versions_ = sorted((r.station_id, r.avg_ms) for r in model.model_changelog(totals, smp).collect())
     assert versions_ == [(7, 10), (8, 0)]
-    last = {r.station_id: r.avg_ms for r in model.learn_travel_times_last_sample(smp).collect()}
+    last = {r.station_id: r.avg_ms for r in model.learn_travel_times_last_sample(totals, smp).collect()}
     assert last == {7: -30, 8: 0}
 
 
@@ -296,3 +298,23 @@ def test_stages_follow_files_that_land_later(spark, sf_small, tmp_path):
     half = batch.ping_ingest(spark, str(folder)).count()
     pings.where("ping_id % 2 = 1").write.mode("append").parquet(str(folder / "pings.parquet"))
     assert 0 < half < batch.ping_ingest(spark, str(folder)).count() == batch.ping_ingest(spark, sf_small).count()
+
+
+def test_accuracy_uses_the_next_arrival_within_the_hour(spark):
+    hour = 3_600_000
+    arrivals = [(1000, 7), (5000, 7), (hour + 2000, 7), (1500, 8)]
+    hits = spark.createDataFrame([("v", s, at(t)) for t, s in arrivals],
+                                 "vehicle_id string, station_id int, moment timestamp")
+    asked = [(1, 7, 1000), (2, 7, 1001), (3, 7, 5001), (4, 7, hour), (5, 8, 1501), (6, 9, 0), (7, 7, hour + 2001)]
+    predictions = spark.createDataFrame([(p, s, "v", 1, 100, at(t)) for p, s, t in asked],
+                                        "ping_id long, station_id int, vehicle_id string, route int, "
+                                        "togo_ms long, moment timestamp")
+    got = {r.ping_id: r.actual_ms for r in predict.eta_accuracy(predictions, hits).collect()}
+    assert got == {1: 0, 2: 3999, 3: hour - 3001, 4: 2000, 5: None, 6: None, 7: None}
+
+
+def test_candidates_leave_pings_unshuffled_by_route(spark, sf_small):
+    from arrivalcast.plans import batch
+
+    plan = batch.prediction_candidates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
