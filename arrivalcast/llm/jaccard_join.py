@@ -5,13 +5,17 @@ of texts by n-grams with its transpose.  Only its entries above a bound that
 follows from the sizes of both sets matter.  So each text enters the product
 with just enough of its rarest n-grams for that bound, partial overlaps are
 summed, and pairs below the bound are dropped before any whole set is compared.
+
+Each set also carries the parities of its n-grams over a few hundred bits.  Two
+sets differ in at least as many n-grams as their parities do in bits, so most
+pairs that differ too much are dropped inside the product already.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.llm.components import connected_components
@@ -20,6 +24,7 @@ from arrivalcast.llm.textblocks import LOWER, mix, span_hashes, text_slices, wor
 SLICE_BYTES = 1 << 17
 COUNTERS = 1 << 20
 LEADERS = 4
+PARITY_WORDS = ["w0", "w1", "w2", "w3"]
 _BLOCK = 1 << 14
 
 
@@ -79,6 +84,16 @@ def _ranked_sets(data, offsets, n, rarity):
     return [np.unique(ranked[a:b]) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
 
 
+def _parities(sets: list[np.ndarray]) -> pa.StructArray:
+    """For each bit of ``PARITY_WORDS``, whether an odd number of the set's members falls on it."""
+    bits = 64 * len(PARITY_WORDS)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (mix(np.concatenate([*sets, np.zeros(0, np.uint64)])) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(owner * bits + place, minlength=bits * len(sets)) & 1
+    packed = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), -1)
+    return pa.StructArray.from_arrays([pa.array(word) for word in packed.T], names=PARITY_WORDS)
+
+
 def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
                   min_percent: int = 90) -> DataFrame:
     """Group texts whose n-gram sets have a Jaccard index of ``min_percent`` % or more.
@@ -106,47 +121,53 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
                     [batch.column(0).slice(lo, hi - lo), pa.array(size),
                      pa.array([int(np.bitwise_xor.reduce(mix(s))) - (1 << 63) for s in sets], pa.int64()),
                      pa.array([int(np.add.reduce(mix(s ^ np.uint64(77)))) - (1 << 63) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))],
-                    names=["doc", "n_grams", "digest_a", "digest_b", "rare"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)]))),
+                     _parities(sets)],
+                    names=["doc", "n_grams", "digest_a", "digest_b", "rare", "parity"])
 
     sets = docs.mapInArrow(
-        describe, "doc bigint, n_grams int, digest_a bigint, digest_b bigint, rare array<bigint>").checkpoint()
+        describe, "doc bigint, n_grams int, digest_a bigint, digest_b bigint, rare array<bigint>, "
+        f"parity struct<{', '.join(f'{word}: bigint' for word in PARITY_WORDS)}>").checkpoint()
     same = ["n_grams", "digest_a", "digest_b"]
     classes = sets.where("n_grams > 0").groupBy(*same).agg(F.min("doc").alias("head"))
     members = sets.select("doc", *same).join(classes, same, "left").select(
         "doc", "n_grams", F.coalesce("head", "doc").alias("head"))
     heads = sets.join(classes.select(F.col("head").alias("doc"), *same), ["doc", *same], "left_semi")
     postings = heads.dropDuplicates(["doc", *same]).select(
-        "doc", "n_grams", F.explode("rare").alias("gram"))
+        "doc", "n_grams", "parity", F.explode("rare").alias("gram"))
     shared = postings.join(postings.groupBy("gram").agg(
         F.count("*").alias("texts"), F.min("doc").alias("first")).where("texts > 1"), "gram").checkpoint()
 
     # Most texts of a group link to its first one, and most others to one of a few
     # drawn at random.  Once these links are known, only pairs across what they
     # connect are left to look at, and all of those are.
-    sizes = shared.select(F.col("doc").alias("first"), F.col("n_grams").alias("first_size")).distinct()
-    stars = (shared.where("doc <> first").groupBy("doc", "n_grams", "first").agg(F.count("*").alias("common"))
-             .join(sizes, "first").where(_enough("n_grams", "first_size", min_percent, slack=2))
+    firsts = shared.select(F.col("doc").alias("first"), F.col("n_grams").alias("first_size"),
+                           F.col("parity").alias("first_parity")).distinct()
+    near_first = _near("n_grams", "parity", "first_size", "first_parity", min_percent)
+    stars = (shared.where("doc <> first").groupBy("doc", "n_grams", "parity", "first")
+             .agg(F.count("*").alias("common")).join(firsts, "first")
+             .where(near_first & _enough("n_grams", "first_size", slack=2))
              .select(F.col("first").alias("a"), F.col("doc").alias("b")))
     links = _verify(docs, stars, n, min_percent).checkpoint()
     mixed = _mixed_postings(shared, links).checkpoint()
     leaders = mixed.groupBy("gram").agg(F.array(*(
-        F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("draw"), "doc", "n_grams", "group"))
+        F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("draw"), "doc", "n_grams", "parity", "group"))
         for turn in range(LEADERS))).alias("leaders")).select("gram", F.explode("leaders").alias("leader"))
     drawn = (mixed.join(leaders, "gram").where(F.col("group") != F.col("leader.group"))
+             .where(_near("n_grams", "parity", "leader.n_grams", "leader.parity", min_percent))
              .select("doc", "n_grams", F.col("leader.doc").alias("first"), F.col("leader.n_grams").alias("first_size"))
              .groupBy("doc", "n_grams", "first", "first_size").agg(F.count("*").alias("common"))
-             .where(_enough("n_grams", "first_size", min_percent, slack=2))
+             .where(_enough("n_grams", "first_size", slack=2))
              .select(F.least("first", "doc").alias("a"), F.greatest("first", "doc").alias("b")).distinct())
     links = links.union(_verify(docs, drawn, n, min_percent)).checkpoint()
     mixed = _mixed_postings(shared, links).checkpoint()
     other = mixed.select("gram", F.col("doc").alias("b"), F.col("n_grams").alias("size_b"),
-                         F.col("group").alias("group_b"))
+                         F.col("parity").alias("parity_b"), F.col("group").alias("group_b"))
     across = (mixed.join(other, "gram").where(
         (F.col("group") != F.col("group_b")) & (F.col("doc") < F.col("b"))
-        & (F.least("n_grams", "size_b") * 100 >= F.greatest("n_grams", "size_b") * min_percent))
+        & _near("n_grams", "parity", "size_b", "parity_b", min_percent))
         .groupBy(F.col("doc").alias("a"), "b", "n_grams", "size_b").agg(F.count("*").alias("common"))
-        .where(_enough("n_grams", "size_b", min_percent)))
+        .where(_enough("n_grams", "size_b")))
     more = _verify(docs, across.select("a", "b"), n, min_percent)
     same_key = members.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
     groups = connected_components(links.union(more).union(same_key))
@@ -159,19 +180,29 @@ def _mixed_postings(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The n-grams of texts that no links connect yet, with the group of each text."""
     known = connected_components(links).withColumnRenamed("node", "doc")
     grouped = shared.join(known, "doc", "left").select(
-        "gram", "doc", "n_grams", F.coalesce("component", "doc").alias("group"))
+        "gram", "doc", "n_grams", "parity", F.coalesce("component", "doc").alias("group"))
     return grouped.join(grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                         .where("low < high").select("gram"), "gram")
 
 
-def _enough(size: str, other: str, min_percent: int, slack: int = 1):
+def _near(size: str, parity: str, other_size: str, other_parity: str, min_percent: int) -> Column:
+    """Whether the sizes and parities of two sets leave room for a link.
+
+    Linked sets of A and B members differ in (A + B) * (100 - p) / (100 + p) at most.
+    """
+    sizes = F.least(size, other_size) * 100 >= F.greatest(size, other_size) * min_percent
+    apart = sum(F.bit_count(F.col(f"{parity}.{word}").bitwiseXOR(F.col(f"{other_parity}.{word}")))
+                for word in PARITY_WORDS)
+    return sizes & (apart * (100 + min_percent) <= (F.col(size) + F.col(other_size)) * (100 - min_percent))
+
+
+def _enough(size: str, other: str, slack: int = 1) -> Column:
     """Whether ``common`` rare n-grams allow two sets of these sizes to link.
 
     A shorter list of rare n-grams is what both are sure to share; ``slack``
     above 1 asks for a part of it.
     """
-    near = F.least(size, other) * 100 >= F.greatest(size, other) * min_percent
-    return near & (F.col("common") * slack >= 1 + F.floor(F.least(size, other) / 50))
+    return F.col("common") * slack >= 1 + F.floor(F.least(size, other) / 50)
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, n: int, min_percent: int) -> DataFrame:
