@@ -8,7 +8,10 @@ into spans of one language each.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,16 @@ UNDETERMINED = "und"
 SLICE_BYTES = 6 << 20
 _BUCKETS = 1 << 16
 
-#: First code point of a range and the script it belongs to; 0 is for signs of no script.
+_OTHER = 13
+#: First code point of a range and the script it belongs to; 0 is for signs and for letters of other scripts.
 SCRIPT_RANGES = [
-    (0x0000, 0), (0x0041, 1), (0x005B, 0), (0x0061, 1), (0x007B, 0), (0x00C0, 1), (0x0250, 0),
-    (0x0370, 2), (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0600, 6), (0x0780, 0), (0x0900, 7),
-    (0x0980, 0), (0x0E00, 8), (0x0E80, 0), (0x10A0, 9), (0x1100, 10), (0x1200, 0), (0x1E00, 1),
-    (0x1F00, 2), (0x2000, 0), (0x3040, 11), (0x3100, 0), (0x3400, 12), (0xA000, 0), (0xAC00, 10),
-    (0xD7B0, 0), (0xF900, 12), (0xFB00, 0), (0x20000, 12), (0x30000, 0),
+    (0x0000, 0), (0x0041, 1), (0x005B, 0), (0x0061, 1), (0x007B, 0), (0x00AA, 1), (0x00AB, 0), (0x00B5, 1),
+    (0x00B6, 0), (0x00BA, 1), (0x00BB, 0), (0x00C0, 1), (0x02B0, 0), (0x0370, 2), (0x0400, 3), (0x0530, 4),
+    (0x0590, 5), (0x0600, 6), (0x0780, 0), (0x0900, 7), (0x0980, 0), (0x0E00, 8), (0x0E80, 0), (0x10A0, 9),
+    (0x1100, 10), (0x1200, 0), (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 11), (0x3100, 0), (0x3400, 12),
+    (0xA000, 0), (0xAC00, 10), (0xD7B0, 0), (0xF900, 12), (0xFB00, 1), (0xFB07, 0), (0xFB50, 6), (0xFE00, 0),
+    (0xFE70, 6), (0xFEFF, 0), (0xFF21, 1), (0xFF3B, 0), (0xFF41, 1), (0xFF5B, 0), (0xFF66, 11), (0xFFA0, 10),
+    (0xFFE0, 0), (0x1D400, 1), (0x1D800, 0), (0x20000, 12), (0x323B0, 0),
 ]
 _SPANS = ArrayType(StructType().add("first_word", "integer").add("end_word", "integer").add("lang", "string"))
 
@@ -51,6 +57,16 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
     return (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(16)
 
 
+@cache
+def _script_table() -> np.ndarray:
+    """Script of every code point; letters outside the listed ranges share one of their own."""
+    edges, names = zip(*SCRIPT_RANGES)
+    table = np.repeat(np.asarray(names, np.uint8), np.diff([*edges, sys.maxunicode + 1]))
+    rest = np.flatnonzero(table == 0)
+    table[[c for c in rest.tolist() if unicodedata.category(chr(c))[0] == "L"]] = _OTHER
+    return table
+
+
 def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Bit set of the scripts in each word (bit 0: none)."""
     lead = data.astype(np.int32)
@@ -61,8 +77,7 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     a, b, c, d = (wide[at + k] & (0x3F if k else 0xFF) for k in range(4))
     point = np.where(a < 0xE0, (a & 0x1F) << 6 | b, np.where(
         a < 0xF0, (a & 0x0F) << 12 | b << 6 | c, (a & 0x07) << 18 | b << 12 | c << 6 | d))
-    edges, names = zip(*SCRIPT_RANGES)
-    script[at] = np.asarray(names, np.uint8)[np.searchsorted(edges, point, side="right") - 1]
+    script[at] = _script_table()[np.minimum(point, sys.maxunicode)]
     if not len(starts):
         return np.zeros(0, np.uint16)
     bits = (np.uint16(1) << script.astype(np.uint16))

@@ -178,3 +178,14 @@ def test_languages_and_quality_of_held_out_documents(spark, sf_small):
     scored = score_quality(labelled.where(held_out), lines, "text", [F.col("quality")]).collect()
     assert sum((r.score >= 0.3) == r.quality for r in scored) >= 0.9 * len(scored)
     assert all(0 <= r.score <= 1 for r in score_quality(odd, lines, "text", [F.col("doc_id")]).collect())
+
+
+def test_languages_in_any_alphabet_are_told_apart(spark):
+    # Sentences made up for this test.
+    texts = {"bn": "আমি বাংলায় গান গাই এবং বই পড়ি", "ta": "நான் தமிழில் பாடல் பாடுகிறேன்", "am": "እኔ መጽሐፍ አነባለሁ",
+             "km": "ខ្ញុំ អាន សៀវភៅ", "en": "I sing songs and read books"}
+    rows = spark.createDataFrame([(text, lang) for lang, text in texts.items()], "text string, lang string")
+    model = fit_language_model(rows, "text", "lang")
+    wide = spark.createDataFrame([("Ｉ ｓｉｎｇ ｓｏｎｇｓ", "en")], "text string, lang string")
+    got = label_languages(rows.union(wide), model, "text", [F.col("lang")]).collect()
+    assert [(r.lang_pred, r.score) for r in got] == [(r.lang, 1.0) for r in got]
