@@ -51,7 +51,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Licences named by the lines of each document."""
+    """Licences that each document names or contains."""
     return scan_licenses(_table(spark, sf_dir, "documents"), license_templates(spark), "doc_id", "text")
 
 

@@ -15,7 +15,7 @@ from arrivalcast.llm.components import connected_components
 from arrivalcast.llm.decontaminate import find_leaks
 from arrivalcast.llm.jaccard_join import similar_texts
 from arrivalcast.llm.language import fit_language_model, label_languages
-from arrivalcast.llm.licenses import license_templates, scan_licenses
+from arrivalcast.llm.licenses import LICENSE_TEXTS, license_templates, scan_licenses
 from arrivalcast.llm.neighbours import fit_index, nearest_neighbours, usable_vectors
 from arrivalcast.llm.pieces import decode_pieces, encode_pieces
 from arrivalcast.llm.quality import fit_line_model, score_quality
@@ -150,6 +150,22 @@ def test_license_lines_and_near_misses(spark):
     assert {(r.doc_id, r.license) for r in got.collect()} == {(1, "MIT"), (2, "Proprietary"), (3, "GPL-3.0")}
 
 
+def test_licenses_across_lines_and_in_full(spark):
+    # Documents made up for this test, around the licences' own words.
+    full = {name: text for name, text in LICENSE_TEXTS if len(text) > 600}
+    texts = [(1, "Copyright (c) 2024 Acme. All rights reserved.", ""),
+             (2, "# This work is licensed under the GNU\n# General Public License, version 3.\n", ""),
+             (3, "Licensed under the Apache License, Version 1.1 and nothing else", ""),
+             *((4 + i, f"{words(i, 300)}\n * {full[name].replace(', ', chr(10) + ' * ')}\n{words(i + 9, 300)}", name)
+               for i, name in enumerate(sorted(full)))]
+    got = scan_licenses(spark.createDataFrame(texts, TEXTS), license_templates(spark), "doc_id", "text").collect()
+    assert {(r.doc_id, r.license, r.n_lines) for r in got} == {
+        (1, "Proprietary", 1), (2, "GPL-3.0", 1), *((k, name, 1) for k, _, name in texts[3:])}
+    own = license_templates(spark, [("own", words(50, 2000))])
+    long = spark.createDataFrame([(1, f"{words(51, 90)} {words(50, 2000)}", "")], TEXTS)
+    assert [r.dice for r in scan_licenses(long, own, "doc_id", "text").collect()] == [1.0]
+
+
 def test_only_the_longest_snapshots_are_rendered(spark):
     # Chat turns made up for this test.
     a, b, c = ("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None)
