@@ -1,11 +1,14 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-The normaliser, the pieces and the byte fallback of a model compile into one
+The blanks, the pieces and the byte fallback of a model compile into one
 transducer over characters, whose states are the piece read last.  An arc that
 no encoding of the model takes has infinite weight: two pieces may only follow
 one another if merging would never have joined characters across their border.
 Composed with a word, it leaves one path of finite weight to every position,
 so the tropical shortest path is found by one pass over the positions.
+
+Only models of merged pieces (BPE) that change nothing but blanks are compiled;
+one with a character map or with weighted (unigram) pieces is refused.
 """
 
 from __future__ import annotations
