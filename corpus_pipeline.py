@@ -33,11 +33,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies.
 
-    Rows that share an id are one document and stay together; rows without an
-    id or without words have no copies.
+    Rows that share an id are one document and stay together, but of rows with
+    the same id (or none) and the same text one is kept.  Otherwise rows without
+    an id or without words have no copies.
     """
     groups = similar_texts(docs, "doc_id", "text", n=5, min_percent=80)
-    return docs.join(groups.where(F.col("component") != F.col("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    once = docs.groupBy("doc_id", F.xxhash64("text").alias("digest")).agg(
+        F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return once.join(groups.where(F.col("component") != F.col("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

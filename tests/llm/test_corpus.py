@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from arrivalcast.llm.chat import render_chats
 from arrivalcast.llm.components import connected_components
 from arrivalcast.llm.decontaminate import find_leaks
@@ -205,3 +206,10 @@ def test_languages_in_any_alphabet_are_told_apart(spark):
     wide = spark.createDataFrame([("Ｉ ｓｉｎｇ ｓｏｎｇｓ", "en")], "text string, lang string")
     got = label_languages(rows.union(wide), model, "text", [F.col("lang")]).collect()
     assert [(r.lang_pred, r.score) for r in got] == [(r.lang, 1.0) for r in got]
+
+
+def test_a_document_delivered_twice_is_kept_once(spark):
+    a, b = words(1, 40), words(2, 40)
+    docs = spark.createDataFrame([(1, a, ""), (1, a, ""), (1, b, ""), (None, b, ""), (None, b, "")], TEXTS)
+    got = corpus_pipeline.drop_similar_documents(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, a), (1, b), (0, b)])
