@@ -119,13 +119,14 @@ def _in_buckets(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tup
 
 
 def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int = 50,
-                             block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                             block_bytes: int = BLOCK_BYTES, whole_characters: bool = False) -> DataFrame:
     """Cut out every byte of a ``length``-byte passage that starts in a text with a smaller key too.
 
     Texts are UTF-8 bytes and nulls are empty.  Passages are judged on the
     input and may overlap; rows with equal keys do not count against each
     other, and null keys count as the largest.  Returns all other columns
     with ``kept`` (the remaining bytes), n_bytes, n_removed and n_spans.
+    With ``whole_characters``, a character of which a byte remains is kept whole.
     Text moves by blocks of about ``block_bytes``, the memory a task needs.
     """
     if length < _GRAM:
@@ -272,6 +273,11 @@ def remove_repeated_passages(texts: DataFrame, key: str, text: str, length: int
             depth = np.bincount(begin[row] + first[hit], minlength=len(data) + 1)
             depth -= np.bincount(begin[row] + past[hit] + length - 1, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
+            if whole_characters and len(data):
+                head = (data & 0xC0) != 0x80
+                head[offsets[:-1][np.diff(offsets) > 0]] = True
+                head = np.flatnonzero(head)
+                gone = np.repeat(np.logical_and.reduceat(gone, head), np.diff(head, append=len(data)))
             edge = gone.copy()
             edge[1:] &= ~gone[:-1]
             edge[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]

@@ -45,10 +45,9 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a text of which nothing remains is dropped."""
-    cut = remove_repeated_passages(docs.withColumn("body", F.col("text")), "doc_id", "body")
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = remove_repeated_passages(docs.withColumn("body", F.col("text")), "doc_id", "body", whole_characters=True)
     changed = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))).withColumn(
-        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(left))
+        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string")))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

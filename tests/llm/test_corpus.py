@@ -213,3 +213,12 @@ def test_a_document_delivered_twice_is_kept_once(spark):
     docs = spark.createDataFrame([(1, a, ""), (1, a, ""), (1, b, ""), (None, b, ""), (None, b, "")], TEXTS)
     got = corpus_pipeline.drop_similar_documents(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, a), (1, b), (0, b)])
+
+
+def test_cut_texts_keep_their_own_characters(spark):
+    # Made-up texts; the replacement character is part of the second one, and é and è begin with the same byte.
+    shared = words(7, 30)
+    docs = spark.createDataFrame([(1, f"{shared}é", 0), (2, f"OWN \ufffd TEXT{shared}è tail", 0)],
+                                 "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: f"{shared}é", 2: "OWN \ufffd TEXTè tail"}
