@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from arrivalcast.llm.textblocks import LOWER, lockstep, running_total, text_slices, word_spans
+from arrivalcast.llm.textblocks import LOWER, lockstep, running_total, sample_texts, text_slices, word_spans
 
 UNDETERMINED = "und"
 SLICE_BYTES = 6 << 20
@@ -86,16 +86,14 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def fit_language_model(texts: DataFrame, text: str, lang: str,
                        max_texts: int = 4000, min_script_share: float = 0.01) -> LanguageModel:
-    """Learn trigram frequencies from at most about ``max_texts`` labelled texts.
+    """Learn trigram frequencies from at most ``max_texts`` distinct labelled texts.
 
     The texts are picked by a hash of their content, so the sample does not
     depend on partitioning.  Its bound is what keeps the driver's share fixed.
     """
     labelled = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
-    share = max_texts / max(1, labelled.count())
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))
-    sample = labelled.where(pick).toArrow()
+    sample = sample_texts(labelled, "lang", max_texts)
     names = np.asarray(sample["lang"].to_pylist(), object)
     languages = sorted(set(names))
     counts = np.zeros((len(languages), _BUCKETS))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.textblocks import (
     lockstep,
     running_total,
+    sample_texts,
     span_hashes,
     text_slices,
     word_spans,
@@ -133,7 +134,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 60, ridge: float = 1e-2
 
 def fit_line_model(texts: DataFrame, text: str, label: str,
                    max_texts: int = 4000, rounds: int = 60) -> LineModel:
-    """Learn from at most about ``max_texts`` texts whose ``label`` is 1 (good) or 0.
+    """Learn from at most ``max_texts`` distinct texts whose ``label`` is 1 (good) or 0.
 
     Only whole texts are labelled.  Lines of good texts count as good; of a
     bad text those count as bad that a first line classifier finds unlike good
@@ -142,9 +143,7 @@ def fit_line_model(texts: DataFrame, text: str, label: str,
     """
     labelled = texts.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         "text is not null and label in (0, 1)")
-    share = min(1.0, max_texts / max(1, labelled.count()))
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = labelled.where(pick).toArrow().combine_chunks()
+    sample = sample_texts(labelled, "label", max_texts).combine_chunks()
     target = sample["label"].to_numpy().astype(float)
     if len(set(target)) < 2:  # nothing to tell apart: every text gets the share of good ones
         rate = (target.sum() + 1) / (len(target) + 2)

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -24,6 +26,18 @@ _LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def sample_texts(labelled: DataFrame, label: str, max_texts: int) -> pa.Table:
+    """At most ``max_texts`` distinct pairs of ``text`` and ``label``, those with the smallest hashes of the text.
+
+    The sample does not depend on partitioning or on how often a text occurs.
+    """
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    distinct = labelled.select(F.xxhash64("text"), label).distinct().count()
+    share = min(1.0, (1.2 * max_texts + 100) / max(1, distinct))  # a little more than needed, so that few are sorted
+    return (labelled.select("text", label).where(place < int(share * (1 << 30))).distinct()
+            .orderBy(place, F.xxhash64("text"), label).limit(max_texts).toArrow())
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray,
                 max_bytes: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string or binary column into runs of rows of about ``max_bytes``.

@@ -222,3 +222,11 @@ def test_cut_texts_keep_their_own_characters(spark):
                                  "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert got == {1: f"{shared}é", 2: "OWN \ufffd TEXTè tail"}
+
+
+def test_copies_of_a_text_do_not_weigh_on_the_model(spark):
+    rows = [(words(i, 20), f"l{i}") for i in range(9)]
+    once, often = (spark.createDataFrame(r, "text string, lang string") for r in (rows, rows + rows[:1] * 300))
+    a, b = (fit_language_model(r, "text", "lang").trigrams for r in (once, often))
+    assert (a == b).all()
+    assert len(fit_language_model(often, "text", "lang", max_texts=3).languages) == 3
