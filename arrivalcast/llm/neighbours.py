@@ -74,15 +74,22 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _list_vectors(vectors: DataFrame, index: VectorIndex, probes: int) -> DataFrame:
+def _list_vectors(vectors: DataFrame, index: VectorIndex, probes: int,
+                  sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Each vector with its ``probes`` nearest lists, and with further ones until they hold ``least`` keys."""
     width = index.centres.shape[1]
 
     def assign(batches):
         for batch in batches:
-            lists = _nearest_lists(_matrix(batch.column(1), width), index.centres, probes).astype(np.int32)
-            ends = np.arange(len(lists) + 1, dtype=np.int32) * lists.shape[1]
+            lists = _nearest_lists(_matrix(batch.column(1), width), index.centres,
+                                   probes if sizes is None else len(index.centres)).astype(np.int32)
+            visit = np.ones(lists.shape, bool)
+            if sizes is not None:
+                held = sizes[lists]
+                visit = (np.arange(lists.shape[1]) < probes) | (np.cumsum(held, 1) - held < least)
+            ends = np.concatenate([[0], np.cumsum(visit.sum(1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.ravel()))],
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[visit]))],
                 names=["key", "vector", "lists"])
 
     kind = vectors.schema["key"].dataType.simpleString()
@@ -124,15 +131,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, index: VectorInde
     Both tables come from ``usable_vectors``.  Returns query, rank (from 1),
     key and distance, nearest first and ties by key.  A query's own key is no
     candidate and repeated rows count once; an empty table gives no rows.
+    A query visits its ``probes`` nearest lists, and more if these hold too few.
     Lists longer than ``GROUP_ROWS`` are cut into parts that are searched
     apart, so a vector that many rows share burdens no single task.
     """
     listed = _list_vectors(vectors, index, 1)
     sizes = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}  # one row a list
+    keys_in = np.zeros(len(index.centres), np.int64)  # a key with several vectors counts in one list only
+    for r in listed.groupBy("key").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        keys_in[r["list"]] = r["count"]
     parts = F.array(*(F.lit(-(-sizes.get(i, 0) // GROUP_ROWS)) for i in range(len(index.centres))))
     in_list = parts[F.col("list")]
     placed = listed.withColumn("part", F.pmod(F.xxhash64("key"), in_list).cast("int"))
-    asked = _list_vectors(queries, index, min(probes, len(index.centres))).where(in_list > 0).select(
+    asked = _list_vectors(queries, index, min(probes, len(index.centres)), keys_in, k + 1).where(in_list > 0).select(
         "key", "vector", "list", F.explode(F.sequence(F.lit(0), in_list - 1)).alias("part"))
     kind, width = vectors.schema["key"].dataType.simpleString(), index.centres.shape[1]
 

@@ -230,3 +230,10 @@ def test_copies_of_a_text_do_not_weigh_on_the_model(spark):
     a, b = (fit_language_model(r, "text", "lang").trigrams for r in (once, often))
     assert (a == b).all()
     assert len(fit_language_model(often, "text", "lang", max_texts=3).languages) == 3
+
+
+def test_small_lists_still_give_all_neighbours(spark):
+    rows = [(i, [100.0 * (i % 3), float(i), 1.0]) for i in range(12)]
+    vectors = usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    got = nearest_neighbours(vectors, vectors, fit_index(vectors), k=10, probes=1)
+    assert {r["count"] for r in got.groupBy("query").count().collect()} == {10}
