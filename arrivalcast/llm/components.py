@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrivalcast.llm.tables import WorkTables
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the links (columns ``a`` and ``b``) with the smallest node it reaches.
@@ -14,8 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     hashes that change each time, so that long chains shrink as fast.  Returns
     node and component.
     """
-    edges = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+    work = WorkTables(links.sparkSession, "components")
+    links = links.select("a", "b")
+    edges = work.save(links.union(links.select("b", "a")).where("a <> b").distinct())
+    labels = work.save(edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct())
     turn = -1
     while not edges.isEmpty():
         turn += 1
@@ -23,11 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         hook = edges.groupBy("a").agg(F.min(priority("b")).alias("best")).where(
             F.col("best") < priority("a")).select("a", F.col("best.b").alias("to"))
         onward = hook.select(F.col("a").alias("to"), F.col("to").alias("next"))
-        hook = hook.join(onward, "to", "left").select(
-            "a", F.coalesce("next", "to").alias("to")).checkpoint()
+        hook = work.save(hook.join(onward, "to", "left").select("a", F.coalesce("next", "to").alias("to")))
         moved = lambda frame, c: (frame.join(hook.withColumnRenamed("a", c), c, "left")
                                   .withColumn(c, F.coalesce("to", c)).drop("to"))
-        labels = moved(labels, "root").checkpoint()
-        edges = moved(moved(edges, "a"), "b").where("a <> b").distinct().checkpoint()
+        last = hook, labels, edges
+        labels = work.save(moved(labels, "root"))
+        edges = work.save(moved(moved(edges, "a"), "b").where("a <> b").distinct())
+        work.drop(*last)
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
     return labels.join(smallest, "root").select("node", "component")

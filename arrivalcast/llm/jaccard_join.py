@@ -15,15 +15,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.llm.components import connected_components
+from arrivalcast.llm.tables import WorkTables
 from arrivalcast.llm.textblocks import LOWER, mix, span_hashes, text_slices, word_spans
+from arrivalcast.session import bounded_broadcast
 
 SLICE_BYTES = 1 << 17
 COUNTERS = 1 << 20
 LEADERS = 4
+HOT_GRAMS = 1 << 17
 PARITY_WORDS = ["w0", "w1", "w2", "w3"]
 _BLOCK = 1 << 14
 
@@ -107,10 +110,11 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
     docs = texts.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     counts = _count_grams(docs.select("text"), n)
     rarity = np.log2(np.maximum(counts, 1)).astype(np.uint8)
+    work = WorkTables(texts.sparkSession, "similar-texts")
 
     def describe(batches):
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
+            for lo, hi, data, offsets in text_slices(batch.column(2), SLICE_BYTES):
                 sets = _ranked_sets(data, offsets, n, rarity)
                 size = np.array([len(s) for s in sets], np.int32)
                 need = -(-size.astype(np.int64) * min_percent // 100)  # overlap with any text that links
@@ -118,38 +122,34 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
                 rare = [s[:a - b + c].view(np.int64) for s, a, b, c in zip(sets, size, need, share)]
                 ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(size),
+                    [batch.column(0).slice(lo, hi - lo), batch.column(1).slice(lo, hi - lo), pa.array(size),
                      pa.array([int(np.bitwise_xor.reduce(mix(s))) - (1 << 63) for s in sets], pa.int64()),
                      pa.array([int(np.add.reduce(mix(s ^ np.uint64(77)))) - (1 << 63) for s in sets], pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)]))),
                      _parities(sets)],
-                    names=["doc", "n_grams", "digest_a", "digest_b", "rare", "parity"])
+                    names=["row", "doc", "n_grams", "digest_a", "digest_b", "rare", "parity"])
 
-    sets = docs.mapInArrow(
-        describe, "doc bigint, n_grams int, digest_a bigint, digest_b bigint, rare array<bigint>, "
-        f"parity struct<{', '.join(f'{word}: bigint' for word in PARITY_WORDS)}>").checkpoint()
+    sets = work.save(docs.select(F.monotonically_increasing_id().alias("row"), "doc", "text").mapInArrow(
+        describe, "row bigint, doc bigint, n_grams int, digest_a bigint, digest_b bigint, rare array<bigint>, "
+        f"parity struct<{', '.join(f'{word}: bigint' for word in PARITY_WORDS)}>"))
     same = ["n_grams", "digest_a", "digest_b"]
-    classes = sets.where("n_grams > 0").groupBy(*same).agg(F.min("doc").alias("head"))
+    classes = work.save(sets.where("n_grams > 0").groupBy(*same).agg(F.min(F.struct("doc", "row")).alias("head")))
     members = sets.select("doc", *same).join(classes, same, "left").select(
-        "doc", "n_grams", F.coalesce("head", "doc").alias("head"))
-    heads = sets.join(classes.select(F.col("head").alias("doc"), *same), ["doc", *same], "left_semi")
-    postings = heads.dropDuplicates(["doc", *same]).select(
-        "doc", "n_grams", "parity", F.explode("rare").alias("gram"))
-    shared = postings.join(postings.groupBy("gram").agg(
-        F.count("*").alias("texts"), F.min("doc").alias("first")).where("texts > 1"), "gram").checkpoint()
+        "doc", "n_grams", F.coalesce("head.doc", "doc").alias("head"))
+    heads = sets.join(classes.select("head.row"), "row", "left_semi")
+    parity = heads.select("doc", "parity")
+    shared = work.save(_shared_postings(heads.select("doc", "n_grams", F.explode("rare").alias("gram")), counts))
 
     # Most texts of a group link to its first one, and most others to one of a few
     # drawn at random.  Once these links are known, only pairs across what they
     # connect are left to look at, and all of those are.
-    firsts = shared.select(F.col("doc").alias("first"), F.col("n_grams").alias("first_size"),
-                           F.col("parity").alias("first_parity")).distinct()
-    near_first = _near("n_grams", "parity", "first_size", "first_parity", min_percent)
-    stars = (shared.where("doc <> first").groupBy("doc", "n_grams", "parity", "first")
-             .agg(F.count("*").alias("common")).join(firsts, "first")
-             .where(near_first & _enough("n_grams", "first_size", slack=2))
-             .select(F.col("first").alias("a"), F.col("doc").alias("b")))
-    links = _verify(docs, stars, n, min_percent).checkpoint()
-    mixed = _mixed_postings(shared, links).checkpoint()
+    stars = (shared.where("doc <> first").groupBy("doc", "n_grams", "first", "first_size")
+             .agg(F.count("*").alias("common")).where(_enough("n_grams", "first_size", slack=2))
+             .join(parity, "doc").join(parity.select(F.col("doc").alias("first"), F.col("parity").alias("other")), "first")
+             .where(_near("n_grams", "parity", "first_size", "other", min_percent))
+             .select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct())
+    links = _verify(docs, stars, n, min_percent, work)
+    mixed = work.save(_mixed_postings(shared, parity, links))
     leaders = mixed.groupBy("gram").agg(F.array(*(
         F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("draw"), "doc", "n_grams", "parity", "group"))
         for turn in range(LEADERS))).alias("leaders")).select("gram", F.explode("leaders").alias("leader"))
@@ -159,8 +159,9 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
              .groupBy("doc", "n_grams", "first", "first_size").agg(F.count("*").alias("common"))
              .where(_enough("n_grams", "first_size", slack=2))
              .select(F.least("first", "doc").alias("a"), F.greatest("first", "doc").alias("b")).distinct())
-    links = links.union(_verify(docs, drawn, n, min_percent)).checkpoint()
-    mixed = _mixed_postings(shared, links).checkpoint()
+    links = links.union(_verify(docs, drawn, n, min_percent, work))
+    work.drop(mixed)
+    mixed = work.save(_mixed_postings(shared, parity, links))
     other = mixed.select("gram", F.col("doc").alias("b"), F.col("n_grams").alias("size_b"),
                          F.col("parity").alias("parity_b"), F.col("group").alias("group_b"))
     across = (mixed.join(other, "gram").where(
@@ -168,7 +169,8 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
         & _near("n_grams", "parity", "size_b", "parity_b", min_percent))
         .groupBy(F.col("doc").alias("a"), "b", "n_grams", "size_b").agg(F.count("*").alias("common"))
         .where(_enough("n_grams", "size_b")))
-    more = _verify(docs, across.select("a", "b"), n, min_percent)
+    more = _verify(docs, across.select("a", "b"), n, min_percent, work)
+    work.drop(mixed, shared)
     same_key = members.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
     groups = connected_components(links.union(more).union(same_key))
     return (members.groupBy("doc").agg(F.max("n_grams").cast("long").alias("n_grams"))
@@ -176,13 +178,30 @@ def similar_texts(texts: DataFrame, key: str, text: str, n: int = 3,
             .select(F.col("doc").alias(key), "n_grams", F.coalesce("component", "doc").alias("component")))
 
 
-def _mixed_postings(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The n-grams of texts that no links connect yet, with the group of each text."""
+def _shared_postings(postings: DataFrame, counts: np.ndarray) -> DataFrame:
+    """The postings (gram, doc, n_grams) of n-grams that several texts have, with the first text of each.
+
+    The top bits of an n-gram tell how frequent it may be.  Those of a frequent
+    one are dealt over several tasks, each with a first text of its own.
+    """
+    usual = int(np.log2(max(HOT_GRAMS, 8 * counts.mean())))
+    deals = F.expr(f"shiftleft(1, greatest(int(shiftrightunsigned(gram, 58)) - {usual}, 0))")
+    order = Window.partitionBy("gram", "deal").orderBy("doc")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (postings.withColumn("deals", deals).withColumn("deal", F.pmod(F.xxhash64("doc"), "deals"))
+            .select("gram", "doc", "n_grams", "deals", F.first(F.struct("doc", "n_grams")).over(so_far).alias("head"),
+                    F.lead("doc").over(order).alias("next"))
+            .where("doc <> head.doc or next is not null or deals > 1")
+            .select("gram", "doc", "n_grams", F.col("head.doc").alias("first"), F.col("head.n_grams").alias("first_size")))
+
+
+def _mixed_postings(shared: DataFrame, parity: DataFrame, links: DataFrame) -> DataFrame:
+    """The n-grams of texts that no links connect yet, with the group and parities of each text."""
     known = connected_components(links).withColumnRenamed("node", "doc")
     grouped = shared.join(known, "doc", "left").select(
-        "gram", "doc", "n_grams", "parity", F.coalesce("component", "doc").alias("group"))
-    return grouped.join(grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                        .where("low < high").select("gram"), "gram")
+        "gram", "doc", "n_grams", F.coalesce("component", "doc").alias("group"))
+    apart = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return grouped.join(apart.select("gram"), "gram").join(parity, "doc")
 
 
 def _near(size: str, parity: str, other_size: str, other_parity: str, min_percent: int) -> Column:
@@ -205,8 +224,11 @@ def _enough(size: str, other: str, slack: int = 1) -> Column:
     return F.col("common") * slack >= 1 + F.floor(F.least(size, other) / 50)
 
 
-def _verify(docs: DataFrame, pairs: DataFrame, n: int, min_percent: int) -> DataFrame:
-    """The pairs of texts whose whole n-gram sets are similar enough."""
+def _verify(docs: DataFrame, pairs: DataFrame, n: int, min_percent: int, work: WorkTables) -> DataFrame:
+    """The pairs of texts whose whole n-gram sets are similar enough.
+
+    Only texts that occur in a pair are moved.
+    """
     def compare(batches):
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
@@ -221,7 +243,12 @@ def _verify(docs: DataFrame, pairs: DataFrame, n: int, min_percent: int) -> Data
                 keep[i] = 100 * common >= min_percent * (len(both) - common) > 0
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], names=["a", "b"])
 
-    left = docs.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-    right = docs.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a bigint, b bigint"))
+    pairs = work.save(pairs)
+    asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    texts = docs.join(bounded_broadcast(asked), "doc", "left_semi")
+    left = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
+    similar = work.save(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+                        .mapInArrow(compare, "a bigint, b bigint"))
+    work.drop(pairs)
+    return similar
