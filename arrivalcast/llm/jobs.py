@@ -45,7 +45,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     labels = _table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = fit_line_model(docs.join(labels, "doc_id"), "text", "quality")
+    model = fit_line_model(docs, "text", labels, "doc_id", "quality")
     scored = score_quality(docs, model, "text", [F.col("doc_id"), held_out.alias("held_out")])
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.textblocks import (
     lockstep,
     running_total,
-    sample_texts,
     span_hashes,
     text_slices,
     word_spans,
@@ -132,18 +131,31 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 60, ridge: float = 1e-2
     return w
 
 
-def fit_line_model(texts: DataFrame, text: str, label: str,
+def _labelled_sample(texts: DataFrame, text: str, labels: DataFrame, key: str, label: str, max_texts: int) -> pa.Table:
+    """At most ``max_texts`` distinct pairs of ``text`` and ``label``, those with the smallest hashes of the text.
+
+    Labels are joined to hashes, and only texts drawn by their hash are moved.
+    """
+    digest = F.xxhash64(F.col(text))
+    known = labels.select(key, F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    drawn = (texts.where(F.col(text).isNotNull()).select(key, digest.alias("digest")).join(known, key)
+             .select("digest", "label").distinct().orderBy("digest", "label").limit(max_texts))
+    return (texts.select(F.col(text).alias("text"), digest.alias("digest")).where("text is not null")
+            .join(F.broadcast(drawn), "digest").select("digest", "label", "text").distinct()
+            .toArrow().sort_by([("digest", "ascending"), ("label", "ascending")]))
+
+
+def fit_line_model(texts: DataFrame, text: str, labels: DataFrame, key: str, label: str,
                    max_texts: int = 4000, rounds: int = 60) -> LineModel:
     """Learn from at most ``max_texts`` distinct texts whose ``label`` is 1 (good) or 0.
 
+    ``labels`` holds the label of each ``key`` of ``texts``.
     Only whole texts are labelled.  Lines of good texts count as good; of a
     bad text those count as bad that a first line classifier finds unlike good
     ones, its worst line always among them.  The field is then fitted to these
     line labels by gradient ascent on their conditional likelihood.
     """
-    labelled = texts.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)")
-    sample = sample_texts(labelled, "label", max_texts).combine_chunks()
+    sample = _labelled_sample(texts, text, labels, key, label, max_texts).combine_chunks()
     target = sample["label"].to_numpy().astype(float)
     if len(set(target)) < 2:  # nothing to tell apart: every text gets the share of good ones
         rate = (target.sum() + 1) / (len(target) + 2)

@@ -191,7 +191,8 @@ def test_languages_and_quality_of_held_out_documents(spark, sf_small):
     assert sum(r.lang == r.lang_pred for r in known) >= 0.95 * len(known)
 
     labelled = docs.join(spark.read.parquet(f"{sf_small}/labels.parquet").select("doc_id", "quality"), "doc_id")
-    lines = fit_line_model(labelled.where(~held_out), "text", "quality")
+    lines = fit_line_model(labelled.drop("quality"), "text", labelled.where(~held_out).select("doc_id", "quality"),
+                           "doc_id", "quality")
     scored = score_quality(labelled.where(held_out), lines, "text", [F.col("quality")]).collect()
     assert sum((r.score >= 0.3) == r.quality for r in scored) >= 0.9 * len(scored)
     assert all(0 <= r.score <= 1 for r in score_quality(odd, lines, "text", [F.col("doc_id")]).collect())
@@ -237,3 +238,14 @@ def test_small_lists_still_give_all_neighbours(spark):
     vectors = usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
     got = nearest_neighbours(vectors, vectors, fit_index(vectors), k=10, probes=1)
     assert {r["count"] for r in got.groupBy("query").count().collect()} == {10}
+
+
+def test_pipeline_stages_keep_columns_that_share_names_with_results(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    for name in ("score", "body", "kept", "n_removed", "n_bytes", "n_spans", "row", "digest", "component", "label"):
+        docs = docs.withColumn(name, F.lit(name))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, sf_small)
+        assert kept.columns == docs.columns
+        assert kept.where("score <> 'score' or body <> 'body' or row <> 'row'").count() == 0
+        assert 0 < kept.count() <= docs.count()
