@@ -17,17 +17,17 @@ from arrivalcast.llm.jaccard_join import similar_texts
 from arrivalcast.llm.pieces import encode_pieces
 from arrivalcast.llm.quality import fit_line_model, score_quality
 from arrivalcast.llm.suffix_dedup import remove_repeated_passages
-from arrivalcast.session import new_run_dir
+from arrivalcast.session import bounded_broadcast, new_run_dir
 
 QUALITY_THRESHOLD = 0.3
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line classifier, fitted to the labelled ones, scores below the threshold."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_line_model(docs.join(labels, "doc_id"), "text", "quality")
-    scored = score_quality(docs, model, "text", [F.col(c) for c in docs.columns])
-    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = fit_line_model(docs, "text", labels, "doc_id", "quality")
+    scored = score_quality(docs, model, "text", [F.struct("*").alias("row")])
+    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*")
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,17 +38,25 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     an id or without words have no copies.
     """
     groups = similar_texts(docs, "doc_id", "text", n=5, min_percent=80)
-    once = docs.groupBy("doc_id", F.xxhash64("text").alias("digest")).agg(
-        F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return once.join(groups.where(F.col("component") != F.col("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where(F.col("component") != F.col("doc_id")).select("doc_id")
+    first = docs.join(bounded_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    # Equal rows are rare: they are found on ids and hashes, and only their texts are moved.
+    digest = F.xxhash64("text", F.coalesce("doc_id", F.lit(-1)), F.col("doc_id").isNull())
+    again = bounded_broadcast(docs.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"))
+    rows = first.select(F.struct("*").alias("row"), digest.alias("digest"))
+    once = rows.join(again, "digest", "left_semi").groupBy("digest").agg(F.min("row").alias("row"))
+    return rows.join(again, "digest", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a text of which nothing remains is dropped."""
-    cut = remove_repeated_passages(docs.withColumn("body", F.col("text")), "doc_id", "body", whole_characters=True)
-    changed = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))).withColumn(
-        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string")))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rest = docs.select("doc_id", F.struct(*(c for c in docs.columns if c != "text")).alias("row"),
+                       F.col("text").isNull().alias("missing"), F.col("text").alias("body"))
+    cut = remove_repeated_passages(rest, "doc_id", "body", whole_characters=True)
+    text = F.when(~F.col("missing"), F.col("kept").cast("string"))
+    return (cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
+            .select("row.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+            .select(*docs.columns))
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
