@@ -14,6 +14,7 @@ from arrivalcast.llm.jaccard_join import similar_texts
 from arrivalcast.llm.language import fit_language_model, label_languages
 from arrivalcast.llm.licenses import license_templates, scan_licenses
 from arrivalcast.llm.neighbours import fit_index, nearest_neighbours, usable_vectors
+from arrivalcast.llm.phrases import find_collocations
 from arrivalcast.llm.pieces import decode_pieces, encode_pieces
 from arrivalcast.llm.quality import fit_line_model, score_quality
 from arrivalcast.llm.sharding import assign_shards
@@ -104,3 +105,8 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"),
                        "doc_id", "text", "item_id", "text")
     return found.withColumnRenamed("item", "item_id")
+
+
+def collocated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return find_collocations(_table(spark, sf_dir, "documents"), "text", "lang")
