@@ -494,3 +494,55 @@ SELECT route, geohash, station_id, {_floor_us("version_ts", 1_000_000)} AS inter
        max(version_ts) AS version_ts, arg_max(n, version_ts) AS n,
        arg_max(sum_ms, version_ts) AS sum_ms, arg_max(avg_ms, version_ts) AS avg_ms
 FROM ({MODEL_CHANGELOG_SQL}) GROUP BY 1, 2, 3, 4"""
+
+# What was known when each ping was read, in the order of ping_id.
+_LIVE_CTE = """
+hin AS (SELECT h.*, c.ingest_ts FROM hits h JOIN clean c USING (ping_id)),
+first_seen AS (SELECT route, station_id, min(ping_id) AS first FROM hits GROUP BY ALL),
+live_candidates AS (
+  SELECT p.ping_id, f.station_id, p.vehicle_id, p.route, p.name, p.lat, p.lon, p.moment, p.ingest_ts
+  FROM clean p JOIN first_seen f ON f.route = p.route AND f.first <= p.ping_id
+  WHERE EXISTS (SELECT 1 FROM hin h WHERE h.route = p.route AND h.ping_id <= p.ping_id
+                AND h.ingest_ts BETWEEN p.ingest_ts - INTERVAL 1 DAY AND p.ingest_ts)
+)"""
+
+CANDIDATES_STREAM_SQL = _with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE, _LIVE_CTE) + """
+SELECT * FROM live_candidates"""
+
+FENCE_NOTIFICATIONS_STREAM_SQL = _with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE) + """,
+track AS (
+  SELECT *, lag(ping_id) OVER (PARTITION BY vehicle_id ORDER BY ping_id) AS previous FROM clean
+)
+SELECT ping_id, station_id, 'nearby' AS kind, vehicle_id, route, moment, meters FROM hits
+UNION ALL
+SELECT t.ping_id, h.station_id, 'faraway', t.vehicle_id, t.route, t.moment, NULL
+FROM track t JOIN hits h ON h.ping_id = t.previous
+WHERE NOT EXISTS (SELECT 1 FROM hits o WHERE o.ping_id = t.ping_id AND o.station_id = h.station_id)"""
+
+LIVE_BOARDS_SQL = _with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE, SAMPLES_CTE, _LIVE_CTE) + f""",
+learned AS (
+  SELECT route, {_CELL} AS geohash, station_id, greatest(ping_id, arrival_ping_id) AS known,
+         count(*) AS n, sum(togo_ms) AS total
+  FROM samples GROUP BY ALL
+),
+asked AS (SELECT *, {_CELL} AS geohash FROM live_candidates),
+means AS (
+  SELECT a.ping_id, a.station_id, a.vehicle_id, a.ingest_ts,
+         sum(l.total)::BIGINT AS total, sum(l.n)::BIGINT AS n
+  FROM asked a JOIN learned l ON l.route = a.route AND l.geohash = a.geohash
+   AND l.station_id = a.station_id AND l.known < a.ping_id
+  GROUP BY ALL
+),
+estimates AS (
+  SELECT m.*, {_div_trunc("total", "n")} AS ms, h.name, {_floor_us("m.ingest_ts", 1_000_000)} AS window_start
+  FROM means m JOIN hist h ON h.station_id = m.station_id AND h.valid_from <= m.ingest_ts
+   AND (h.valid_to IS NULL OR m.ingest_ts < h.valid_to)
+),
+names AS (
+  SELECT station_id, window_start, arg_max(name, (ingest_ts, ping_id)) AS station_name
+  FROM estimates GROUP BY ALL
+)
+SELECT station_id, window_start, vehicle_id, window_start + INTERVAL 1 SECOND AS window_end,
+       any_value(station_name) AS station_name, arg_max(ms, (ingest_ts, ping_id)) AS ms_until_arrival
+FROM estimates JOIN names USING (station_id, window_start)
+GROUP BY station_id, window_start, vehicle_id"""
