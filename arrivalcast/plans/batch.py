@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import with_geohash
 from ..functions.timefn import millis_between
-from ..operators import board, encode, fence_sql, geofence, model, monitoring, predict, routes
+from ..operators import board, encode, fence_sql, geofence, model, monitoring, predict, reports, routes
 from ..operators import samples as samples_op
 from ..sources import stations
 from ..sources.pings import PING_COLUMNS
@@ -334,3 +334,21 @@ def station_window_fetch(spark: SparkSession, base_dir: str, station_id: int | N
 def board_replay(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Every station's board at every whole second in [start, end]; the whole log by default."""
     return board.board_replay(named_predictions(spark, base_dir), start, end)
+
+
+# ----------------------------------------------------------------- reports
+
+def station_leg_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.station_leg_times(station_visits(spark, base_dir))
+
+
+def visit_dwell_by_station_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.visit_dwell_by_station_hour(station_visits(spark, base_dir))
+
+
+def model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.model_drift(model_changelog(spark, base_dir))
+
+
+def late_fence_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_fence_notifications(Fleet(spark, base_dir).fence_decoded)

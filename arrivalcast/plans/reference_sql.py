@@ -546,3 +546,37 @@ SELECT station_id, window_start, vehicle_id, window_start + INTERVAL 1 SECOND AS
        any_value(station_name) AS station_name, arg_max(ms, (ingest_ts, ping_id)) AS ms_until_arrival
 FROM estimates JOIN names USING (station_id, window_start)
 GROUP BY station_id, window_start, vehicle_id"""
+
+STATION_LEG_TIMES_SQL = f"""
+WITH visits AS ({STATION_VISITS_SQL}),
+steps AS (
+  SELECT route, station_id, departed, lead(station_id) OVER w AS to_station_id, lead(arrived) OVER w AS reached
+  FROM visits WINDOW w AS (PARTITION BY vehicle_id ORDER BY arrived, first_ping_id, station_id)
+),
+runs AS (SELECT *, {_ms_between("departed", "reached")} AS ms FROM steps WHERE to_station_id <> station_id),
+sums AS (
+  SELECT route, station_id AS from_station_id, to_station_id, count(*) AS runs, sum(ms)::BIGINT AS total
+  FROM runs GROUP BY ALL
+)
+SELECT route, from_station_id, to_station_id, runs, {_div_trunc("total", "runs")} AS avg_ms FROM sums"""
+
+VISIT_DWELL_BY_STATION_HOUR_SQL = f"""
+WITH visits AS ({STATION_VISITS_SQL})
+SELECT station_id, {_floor_us("arrived", 3_600_000_000)} AS hour, count(*) AS visits,
+       quantile_disc(dwell_ms, 0.5) AS p50_ms, quantile_disc(dwell_ms, 0.95) AS p95_ms,
+       quantile_disc(dwell_ms, 0.99) AS p99_ms
+FROM visits GROUP BY 1, 2"""
+
+MODEL_DRIFT_SQL = f"""
+WITH versions AS ({MODEL_CHANGELOG_SQL}),
+days AS (
+  SELECT route, geohash, station_id, {_utc_date("version_ts")} AS day,
+         arg_max(n, version_ts) AS n, arg_max(avg_ms, version_ts) AS avg_ms
+  FROM versions GROUP BY ALL
+)
+SELECT *, avg_ms - lag(avg_ms) OVER (PARTITION BY route, geohash, station_id ORDER BY day) AS change_ms FROM days"""
+
+LATE_FENCE_NOTIFICATIONS_SQL = f"""
+WITH events AS ({FENCE_EVENT_DECODE_SQL})
+SELECT event_offset, vehicle_id, has_nearby, time, ingest_ts, {_ms_between("time", "ingest_ts")} AS lag_ms
+FROM events WHERE ingest_ts - time > INTERVAL 1 MINUTE"""

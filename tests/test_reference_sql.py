@@ -10,6 +10,10 @@ from compare import assert_same_rows
 
 # Job name -> reference statement.
 CASES = {
+    "station_leg_times": ref.STATION_LEG_TIMES_SQL,
+    "visit_dwell_by_station_hour": ref.VISIT_DWELL_BY_STATION_HOUR_SQL,
+    "model_drift": ref.MODEL_DRIFT_SQL,
+    "late_fence_notifications": ref.LATE_FENCE_NOTIFICATIONS_SQL,
     "current_stations": ref.CURRENT_STATIONS_SQL,
     "station_history": ref.STATION_HISTORY_SQL,
     "station_key_mismatches": ref.STATION_KEY_MISMATCHES_SQL,
