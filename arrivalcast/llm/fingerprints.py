@@ -15,55 +15,77 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.llm.textblocks import mix, text_slices
+from arrivalcast.llm.textblocks import mix, running_total, text_slices
 
 K = 3
 SLOTS = 64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 500
+_TEXTS = 256  # at most so many are computed at once
+_SLOT_BITS = SLOTS.bit_length() - 1
 _DIGITS = 4  # of each slot, in hexadecimal; 0000 is a slot without k-mers
-_PLACE = 64 - 8 * K  # bits that hold a k-mer's place in the text
+_PLACE = 32  # bits that hold a k-mer's place; the k-mer and its text's number stand above them
 _TOP = float((1 << 64) - 2048)
 
 
-def _by_slot(rank: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen k-mers by rank, and where each slot's begin in that order (with the end appended)."""
-    turn = chosen[np.argsort(rank[chosen])]
-    edge = np.searchsorted(rank[turn], np.arange(SLOTS, dtype=np.uint64) * np.uint64((1 << 64) // SLOTS))
-    return turn, np.append(edge, len(turn))
+def _slot_sizes(owner: np.ndarray, rank: np.ndarray, texts: int) -> np.ndarray:
+    slot = owner << np.uint64(_SLOT_BITS) | rank >> np.uint64(64 - _SLOT_BITS)
+    return np.bincount(slot.astype(np.int64), minlength=texts * SLOTS)
 
 
-def order_minhash(body: np.ndarray) -> np.ndarray:
-    """The hashed pair of each slot, for the bytes of one text.
+def order_minhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The hashed pair of each slot, one row for each of up to 256 texts in ``data``.
 
     A text shorter than ``K`` bytes is one k-mer, and an empty one has none.
     """
-    if not len(body):
-        return np.zeros(SLOTS, np.uint16)
-    n = max(1, len(body) - K + 1)
-    padded = np.concatenate([body, np.zeros(8, np.uint8)])
-    code = np.zeros(n, np.uint64)
+    size = np.diff(offsets)
+    count = np.where(size > 0, np.maximum(size - K + 1, 1), 0)
+    edge = running_total(count)
+    n = int(edge[-1])
+    if not n:
+        return np.zeros((len(size), SLOTS), np.uint16)
+    owner = np.repeat(np.arange(len(size), dtype=np.uint64), count)
+    padded = np.concatenate([data, np.zeros(K, np.uint8)])
+    code = np.zeros(len(data), np.uint64)
     for i in range(K):
-        code = code << np.uint64(8) | padded[i:i + n]
+        code = code << np.uint64(8) | padded[i:len(data) + i]
+    code = code[np.arange(n) + np.repeat(offsets[:-1] - edge[:-1], count)]
+    for short in range(1, K):  # what follows a short text is another one
+        code[edge[:-1][size == short]] &= np.uint64((1 << 8 * K) - (1 << 8 * (K - short)))
     place = np.arange(n, dtype=np.uint64)
-    both = np.sort(code << np.uint64(_PLACE) | place)  # by k-mer, then in text order
+    both = np.sort((owner << np.uint64(8 * K) | code) << np.uint64(_PLACE) | place)  # by text and k-mer, in text order
     kmer = both >> np.uint64(_PLACE)
     begin = np.flatnonzero(np.diff(kmer, prepend=kmer[:1] + np.uint64(1)))
     number = place - np.repeat(begin, np.diff(begin, append=n)).astype(np.uint64)
+    kmer &= np.uint64((1 << 8 * K) - 1)
     rank = mix(kmer << np.uint64(_PLACE) | number)
-    turn, edge = _by_slot(rank, np.flatnonzero(rank * np.uint64(SLOTS) < np.uint64(min(1.0, 16 * SLOTS / n) * _TOP)))
-    size = np.diff(edge)
-    if size.min() < 2:  # too few of the small ranks: sort them all
-        turn, edge = _by_slot(rank, np.arange(n))
-        size = np.diff(edge)
-    last = len(turn) - 1
-    first = both[turn[np.minimum(edge[:-1], last)]]
-    second = np.where(size > 1, both[turn[np.minimum(edge[:-1] + 1, last)]], first)
-    place_mask = np.uint64((1 << _PLACE) - 1)
-    swap = (first & place_mask) > (second & place_mask)
-    left, right = (np.where(swap, a, b) >> np.uint64(_PLACE) for a, b in ((second, first), (first, second)))
-    pair = mix(left << np.uint64(32) | right << np.uint64(1) | (size > 1).astype(np.uint64)) >> np.uint64(48)
-    return np.where(size > 0, np.maximum(pair, 1), 0).astype(np.uint16)
+
+    # The smallest two of a slot are nearly always among its first 16 or so; where not, all are sorted.
+    enough = (np.minimum(1.0, 16 * SLOTS / np.maximum(count, 1)) * _TOP).astype(np.uint64)
+    low = rank << np.uint64(_SLOT_BITS) <= np.repeat(enough, count)
+    chosen = np.flatnonzero(low)
+    few = _slot_sizes(owner[chosen], rank[chosen], len(size)).reshape(-1, SLOTS).min(1) < 2
+    if (few & (count > 16 * SLOTS)).any():
+        chosen = np.flatnonzero(low | np.repeat(few, count))
+    held = _slot_sizes(owner[chosen], rank[chosen], len(size))
+    turn = np.sort(owner[chosen] << np.uint64(56) | rank[chosen] >> np.uint64(40) << np.uint64(32)
+                   | np.arange(len(chosen), dtype=np.uint64))  # by text and rank; equal ranks by k-mer
+    start, last = running_total(held)[:-1], len(turn) - 1
+    pick = lambda i: chosen[(turn[np.minimum(i, last)] & np.uint64((1 << 32) - 1)).astype(np.int64)]
+    first = pick(start)
+    second = np.where(held > 1, pick(start + 1), first)
+    swap = both[first] & np.uint64((1 << _PLACE) - 1) > both[second] & np.uint64((1 << _PLACE) - 1)
+    left, right = kmer[np.where(swap, second, first)], kmer[np.where(swap, first, second)]
+    pair = mix(left << np.uint64(32) | right << np.uint64(1) | (held > 1).astype(np.uint64)) >> np.uint64(48)
+    return np.where(held > 0, np.maximum(pair, 1), 0).astype(np.uint16).reshape(-1, SLOTS)
+
+
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    found = []
+    for start in range(0, len(texts), _TEXTS):
+        for _, _, data, offsets in text_slices(texts.slice(start, _TEXTS), SLICE_BYTES):
+            found += [row.tobytes().hex() for row in order_minhash(data, offsets).astype(">u2")]
+    return pa.array(found, pa.string())
 
 
 def fingerprint_texts(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -84,17 +106,10 @@ def fingerprint_texts(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(start, SLICE_ROWS)
-                known: dict[bytes, str] = {}
-                columns = []
-                for column in batch.columns[1:]:
-                    found = []
-                    for _, _, data, offsets in text_slices(column, SLICE_BYTES):
-                        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                            body = data[a:b].tobytes()
-                            if body not in known:
-                                known[body] = order_minhash(data[a:b]).astype(">u2").tobytes().hex()
-                            found.append(known[body])
-                    columns.append(pa.array(found, pa.string()))
+                bodies = pa.concat_arrays([c.cast(pa.large_binary()).fill_null(b"") for c in batch.columns[1:]])
+                distinct = bodies.dictionary_encode()
+                found = _fingerprints(distinct.dictionary).take(distinct.indices)
+                columns = [found.slice(i * len(batch), len(batch)) for i in range(len(texts))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["keep", *texts.values()])
 
     done = framed.mapInArrow(compute, schema)
