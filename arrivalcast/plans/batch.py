@@ -338,6 +338,10 @@ def board_replay(spark: SparkSession, base_dir: str, start=None, end=None) -> Da
 
 # ----------------------------------------------------------------- reports
 
+def published_eta_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return predict.published_eta_accuracy(named_predictions(spark, base_dir), Fleet(spark, base_dir).hits)
+
+
 def station_leg_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.station_leg_times(station_visits(spark, base_dir))
 

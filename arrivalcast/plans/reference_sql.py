@@ -339,6 +339,17 @@ SELECT p.ping_id, p.station_id, p.route, p.togo_ms, a.actual_ms, p.togo_ms - a.a
 FROM pred p LEFT JOIN (SELECT ping_id, station_id, min(togo_ms) AS actual_ms FROM samples
                        GROUP BY 1, 2) a USING (ping_id, station_id)""")
 
+PUBLISHED_ETA_ACCURACY_SQL = _with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE, ETA_CTE) + """,
+shown AS (
+  SELECT n.station_id, n.ingest_ts::DATE AS day, n.togo_ms - (
+    SELECT min(epoch_us(h.moment) - epoch_us(n.ingest_ts)) // 1000 FROM hits h
+    WHERE h.vehicle_id = n.vehicle_id AND h.station_id = n.station_id
+      AND h.moment BETWEEN n.ingest_ts AND n.ingest_ts + INTERVAL 1 HOUR) AS error_ms
+  FROM named n)
+SELECT station_id, day, count(*) AS estimates, count(error_ms) AS arrived,
+       avg(error_ms) AS mean_error_ms, avg(abs(error_ms)) AS mean_abs_error_ms
+FROM shown GROUP BY 1, 2"""
+
 MODEL_COVERAGE_BY_ROUTE_SQL = (_with(CLEAN_PINGS_CTE, STATIONS_CTE, HITS_CTE, SAMPLES_CTE,
                                      CANDIDATES_CTE, PREDICT_CTE) + """
 SELECT c.route, c.candidates, coalesce(p.predicted, 0) AS predicted,

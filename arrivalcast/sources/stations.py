@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import parse_int32
+from ..functions.jsondoc import is_json_object
 from ..schemas import STATION_PAYLOAD
 
 _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_station_log(log: DataFrame) -> DataFrame:
@@ -30,10 +32,9 @@ def decode_station_log(log: DataFrame) -> DataFrame:
     doc = F.from_json("payload", STATION_PAYLOAD, _JSON_OPTS)
     d = distinct.withColumn("_doc", doc)
     is_delete = F.col("payload").isNull()
-    decoded = F.col("payload").isNotNull() & F.col("_doc._corrupt_record").isNull()
+    decoded = is_json_object(F.col("payload"), F.col("_doc"))
     payload_id = parse_int32(F.col("_doc.id"))
-    lat = F.col("_doc.lat").try_cast("double")
-    lon = F.col("_doc.lon").try_cast("double")
+    lat, lon = (F.when(F.col(c).rlike(_DECIMAL), F.col(c).try_cast("double")) for c in ("_doc.lat", "_doc.lon"))
     d = d.select(
         "station_id", "payload", "ts", "seq",
         is_delete.alias("is_delete"),

@@ -37,6 +37,7 @@ CASES = {
     "predict_arrivals": ref.PREDICT_ARRIVALS_SQL,
     "predict_arrivals_snapshot": ref.PREDICT_ARRIVALS_SNAPSHOT_SQL,
     "eta_accuracy": ref.ETA_ACCURACY_SQL,
+    "published_eta_accuracy": ref.PUBLISHED_ETA_ACCURACY_SQL,
     "model_coverage_by_route": ref.MODEL_COVERAGE_BY_ROUTE_SQL,
     "eta_feed_decode": ref.ETA_FEED_DECODE_SQL,
     "named_predictions": ref.NAMED_PREDICTIONS_SQL,
