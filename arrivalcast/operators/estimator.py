@@ -1,15 +1,10 @@
 """A trained estimate of the time until a vehicle's next arrival at a station.
 
-The mean of a cell counts every arrival of the next hour, also the second and
-third pass of a station, and does not tell vehicles that approach it from those that
-leave it.  This model learns from the first arrival only, and from the
-direction in which the vehicle last moved.  It holds the median time for each
-(route, cell, station, heading), and for ever fewer of these, so that a route,
-cell or station that training never saw still gets an estimate.
-
-Times are learned in whole seconds.  A group of any size thus has at most
-3,601 distinct values within an hour, which bounds the memory of exact medians
-and lets them combine before the shuffle.
+The plain mean of a cell counts every arrival of the next hour, also the second and
+third pass of a station.  This model learns from the first arrival only.  It
+holds the mean time for each (route, cell, station), and for ever fewer of
+these, so that a route, cell or station that training never saw still gets an
+estimate.
 """
 
 from __future__ import annotations
@@ -20,22 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.timefn import millis_between
 from .model import CELL_KEY, with_cell
 from .samples import HOUR_US, forward_interval_join
-from .sequence import day_bucket, neighbours
+from .sequence import day_bucket, int_div, neighbours
 
-# Which of route, cell, station and heading a row of the model is not split by, as grouping bits.
-BY_HEADING, BY_CELL, BY_ROUTE, BY_STATION, OVERALL = 0b0000, 0b0001, 0b0101, 0b1101, 0b1111
-MIN_HEADING_SAMPLES = 3
-
-
-def with_heading(pings: DataFrame) -> DataFrame:
-    """Add ``heading``: the signs of the vehicle's last change of latitude and longitude, as 0 to 8.
-
-    It is 4 for a vehicle that stood still and null for its first ping.
-    """
-    walked = neighbours(pings.withColumn("_day", day_bucket("moment")), ["vehicle_id"], "_day",
-                        ["moment", "ping_id"], ["lat", "lon"])
-    north, east = (F.signum(F.col(c) - F.col(f"prev.{c}")) for c in ("lat", "lon"))
-    return walked.withColumn("heading", (north * 3 + east + 4).cast("int")).drop("_day", "prev", "next")
+# Which of route, cell and station a row of the model is not split by, as grouping bits.
+BY_CELL, BY_ROUTE, BY_STATION, OVERALL = 0b000, 0b010, 0b110, 0b111
 
 
 def first_arrivals(pings: DataFrame, hits: DataFrame, within_us: int = HOUR_US) -> DataFrame:
@@ -54,37 +37,30 @@ def first_arrivals(pings: DataFrame, hits: DataFrame, within_us: int = HOUR_US)
 
 
 def fit_arrival_model(arrivals: DataFrame) -> DataFrame:
-    """Median seconds to the first arrival, by heading, cell, route, station and overall.
+    """Mean time to the first arrival, by cell, by route and station, by station and overall.
 
-    ``arrivals`` has route, lat, lon, station_id, heading and actual_ms.  Returns
-    route, cell, station_id, heading, ``level`` (what the row is split by), n and togo_s.
+    ``arrivals`` has route, lat, lon, station_id and actual_ms.  Returns route,
+    cell, station_id, ``level`` (what the row is split by), n, sum_ms and togo_ms.
     """
-    keys = [*CELL_KEY, "heading"]
-    rows = with_cell(arrivals).select(*keys, F.round(F.col("actual_ms") / 1000).cast("int").alias("togo_s"))
-    return rows.groupingSets([keys, CELL_KEY, ["route", "station_id"], ["station_id"], []], *keys).agg(
-        F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("n"), F.median("togo_s").alias("togo_s"))
+    sums = with_cell(arrivals).groupingSets([CELL_KEY, ["route", "station_id"], ["station_id"], []], *CELL_KEY).agg(
+        F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("n"), F.sum("actual_ms").alias("sum_ms"))
+    return sums.where("n > 0").withColumn("togo_ms", int_div("sum_ms", "n"))
 
 
 def estimate_arrivals(asked: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``togo_ms`` to rows with route, lat, lon, station_id and heading.
+    """Add ``cell`` and ``togo_ms`` to rows with route, lat, lon and station_id.
 
     The most detailed level that knows the row decides.  With an empty model the
     estimate is half an hour; it is never null or negative.
     """
-    at = lambda level: F.when(F.col("level") == level, F.col("togo_s"))
-    turn = F.when((F.col("level") == BY_HEADING) & F.col("heading").isNotNull() & (F.col("n") >= MIN_HEADING_SAMPLES),
-                  F.struct("heading", "togo_s"))
-    cells = model.where(F.col("level").isin(BY_HEADING, BY_CELL)).groupBy(*CELL_KEY).agg(
-        F.map_from_entries(F.collect_list(turn)).alias("_turns"), F.max(at(BY_CELL)).alias("_cell"))
-    part = lambda level, keys, name: model.where(F.col("level") == level).select(*keys, F.col("togo_s").alias(name))
-    overall = part(OVERALL, [], "_all").agg(F.max("_all").alias("_all"))  # one row, also for an empty model
-    found = (with_cell(asked).join(cells, CELL_KEY, "left")
+    part = lambda level, keys, name: model.where(F.col("level") == level).select(*keys, F.col("togo_ms").alias(name))
+    overall = model.where(F.col("level") == OVERALL).agg(F.max("togo_ms").alias("_all"))  # one row in any case
+    found = (with_cell(asked).join(part(BY_CELL, CELL_KEY, "_cell"), CELL_KEY, "left")
              .join(part(BY_ROUTE, ["route", "station_id"], "_route"), ["route", "station_id"], "left")
              .join(part(BY_STATION, ["station_id"], "_station"), "station_id", "left")
              .join(F.broadcast(overall), F.lit(True), "left"))
-    best = F.coalesce(F.try_element_at("_turns", F.coalesce("heading", F.lit(-1))),
-                      "_cell", "_route", "_station", "_all", F.lit(1800.0))
-    return found.withColumn("togo_ms", (best * 1000).cast("long")).drop("_turns", "_cell", "_route", "_station", "_all")
+    levels = ["_cell", "_route", "_station", "_all"]
+    return found.withColumn("togo_ms", F.coalesce(*levels, F.lit(1_800_000)).cast("long")).drop(*levels)
 
 
 def compare_with_means(scored: DataFrame, means: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def sf_small() -> str:
     return str(data_root() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf_medium() -> str:
+    return str(data_root() / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return str(data_root() / "odd")

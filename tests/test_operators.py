@@ -318,3 +318,16 @@ def test_candidates_leave_pings_unshuffled_by_route(spark, sf_small):
 
     plan = batch.prediction_candidates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_whole_json_objects_and_plain_decimals_are_accepted(spark):
+    good = '{"id": 1, "name": "a]},{", "lat": "45.7", "lon": -7e0}'
+    bad = [good + good, good + "}", good + " x}", good + "," + good, good + "] " + good, good + ",0] {}", "[" + good + "]",
+           "", "{}", good.replace("45.7", "45.7d"), good.replace("45.7", "NaN")]
+    rows = [(1, text, i, i) for i, text in enumerate([good, f" {good}\n", *bad])]
+    decoded = stations.decode_station_log(station_log(spark, rows))
+    assert sorted(r.seq for r in decoded.where("valid").collect()) == [0, 1]
+    feed = spark.createDataFrame([(i, "k", text, at(0)) for i, text in enumerate([good, *bad[:8]])],
+                                 "eta_offset long, msg_key string, value string, ingest_ts timestamp")
+    assert [r.eta_offset for r in eta.decode_eta_feed(feed).collect()] == [0]
+    assert eta.eta_quarantine(feed).count() == 8
