@@ -118,9 +118,9 @@ def _label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nd
     """The best language of every word when a change of language costs ``penalty``."""
     n, k = scores.shape
     if not k:
-        return np.zeros(n, np.int8)
+        return np.zeros(n, np.int16)
     switched = np.zeros((n, k), bool)
-    leader = np.zeros(n, np.int8)
+    leader = np.zeros(n, np.int16)
     value = np.zeros((len(first) - 1, k), np.float32)
     steps = list(lockstep(first))
     for rows, at in steps:
@@ -130,8 +130,8 @@ def _label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nd
         jump = (top - np.float32(penalty))[:, None]
         switched[at] = past < jump
         value[rows] = np.maximum(past, jump) + scores[at]
-    label = np.zeros(n, np.int8)
-    state = value.argmax(1).astype(np.int8)
+    label = np.zeros(n, np.int16)
+    state = value.argmax(1).astype(np.int16)
     last = first[1:] - 1
     for rows, _ in steps:  # the same sequences, walked from their ends
         step = last[rows]

@@ -249,3 +249,14 @@ def test_pipeline_stages_keep_columns_that_share_names_with_results(spark, sf_sm
         assert kept.columns == docs.columns
         assert kept.where("score <> 'score' or body <> 'body' or row <> 'row'").count() == 0
         assert 0 < kept.count() <= docs.count()
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    draw = random.Random(5)  # made-up languages, each with words of its own three letters
+    texts = []
+    for i in range(200):
+        letters = draw.sample("abcdefghijklmnopqrstuvwxyz", 3)
+        texts.append((f"l{i:03}", " ".join("".join(draw.choices(letters, k=6)) for _ in range(40))))
+    rows = spark.createDataFrame(texts, "lang string, text string")
+    got = label_languages(rows, fit_language_model(rows, "text", "lang"), "text", [F.col("lang")]).collect()
+    assert sum(r.lang == r.lang_pred for r in got) >= 190
