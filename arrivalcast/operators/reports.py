@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefn import millis_between, utc_date
+from ..functions.timefn import millis_between
 from .model import MODEL_KEY
 from .sequence import day_bucket, int_div, neighbours
 
@@ -43,7 +43,7 @@ def visit_dwell_by_station_hour(visits: DataFrame) -> DataFrame:
 
 def model_drift(changelog: DataFrame) -> DataFrame:
     """Each model key's mean at the end of every day with a new version, and its change since the last such day."""
-    last = changelog.groupBy(*MODEL_KEY, utc_date("version_ts").alias("day")).agg(
+    last = changelog.groupBy(*MODEL_KEY, "day").agg(
         F.max_by("n", "version_ts").alias("n"), F.max_by("avg_ms", "version_ts").alias("avg_ms"))
     before = F.lag("avg_ms").over(Window.partitionBy(*MODEL_KEY).orderBy("day"))
     return last.withColumn("change_ms", F.col("avg_ms") - before)

@@ -331,3 +331,21 @@ def test_only_whole_json_objects_and_plain_decimals_are_accepted(spark):
                                  "eta_offset long, msg_key string, value string, ingest_ts timestamp")
     assert [r.eta_offset for r in eta.decode_eta_feed(feed).collect()] == [0]
     assert eta.eta_quarantine(feed).count() == 8
+
+
+def test_samples_are_summed_where_pings_and_arrivals_meet(spark):
+    day = 86_400_000.0
+    rows = [(1, "v", 1, day - 1_800_000, 10.0, 10.0), (2, "v", 2, day - 900_000, 10.0, 10.0), (3, "v", 2, day + 5, 10.0, 10.0),
+            (4, "v", 1, day + 1_200_000, 10.0, 10.0), (5, "w", 1, day - 1_800_000, 10.0, 10.0)]
+    clean = pings.clean_pings(ping_rows(spark, rows))
+    hits = clean.select("ping_id", "vehicle_id", "route", "moment", F.lit(7).alias("station_id"))
+    dealt = samples.travel_samples_by_day(clean.drop("day"), hits)
+    plain = samples.travel_samples(clean, hits)
+    same = lambda a, b: sorted(map(tuple, a.select(*b.columns).collect())) == sorted(map(tuple, b.collect()))
+    assert plain.count() == 11 and same(dealt, plain)
+    totals = model.sample_totals(dealt)
+    assert same(totals, model.sample_totals(plain))
+    versions = model.model_changelog(totals, samples.each_arrival_day(clean))
+    assert same(versions, model.model_changelog(model.sample_totals(plain), clean))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate inline")]
