@@ -26,8 +26,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop documents that the line classifier, fitted to the labelled ones, scores below the threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit_line_model(docs, "text", labels, "doc_id", "quality")
-    scored = score_quality(docs, model, "text", [F.struct("*").alias("row")])
-    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*")
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    scored = score_quality(docs, model, "text", [rest], keep_text=True)
+    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*", "text").select(*docs.columns)
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
