@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefn import millis_between
+from ..session import bounded_broadcast
 from .model import CELL_KEY, with_cell
 from .samples import HOUR_US, forward_interval_join
 from .sequence import day_bucket, int_div, neighbours
@@ -50,10 +51,12 @@ def fit_arrival_model(arrivals: DataFrame) -> DataFrame:
 def estimate_arrivals(asked: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``cell`` and ``togo_ms`` to rows with route, lat, lon and station_id.
 
-    The most detailed level that knows the row decides.  With an empty model the
+    The model is as small as the network and is sent to the rows.  The most
+    detailed level that knows the row decides.  With an empty model the
     estimate is half an hour; it is never null or negative.
     """
-    part = lambda level, keys, name: model.where(F.col("level") == level).select(*keys, F.col("togo_ms").alias(name))
+    part = lambda level, keys, name: bounded_broadcast(
+        model.where(F.col("level") == level).select(*keys, F.col("togo_ms").alias(name)))
     overall = model.where(F.col("level") == OVERALL).agg(F.max("togo_ms").alias("_all"))  # one row in any case
     found = (with_cell(asked).join(part(BY_CELL, CELL_KEY, "_cell"), CELL_KEY, "left")
              .join(part(BY_ROUTE, ["route", "station_id"], "_route"), ["route", "station_id"], "left")
@@ -69,7 +72,8 @@ def compare_with_means(scored: DataFrame, means: DataFrame) -> DataFrame:
     ``scored`` has route, geohash, station_id, togo_ms and actual_ms; ``means``
     is the travel-time model.  Returns one row: rows, model_error_ms, mean_error_ms.
     """
-    both = scored.join(means.select("route", "geohash", "station_id", "avg_ms"), ["route", "geohash", "station_id"])
+    means = bounded_broadcast(means.select("route", "geohash", "station_id", "avg_ms"))
+    both = scored.join(means, ["route", "geohash", "station_id"])
     error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual_ms")))
     return both.agg(F.count(F.lit(1)).alias("rows"), error("togo_ms").alias("model_error_ms"),
                     error("avg_ms").alias("mean_error_ms"))

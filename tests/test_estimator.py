@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from arrivalcast.operators import estimator
-from arrivalcast.plans import learning
+from arrivalcast.plans import fleet, learning
 
 ASKED = "route int, lat double, lon double, station_id int"
 
@@ -41,3 +41,4 @@ def test_error_is_below_that_of_the_means(spark, sf_medium, tmp_path):
     assert scores.count() == scores.select("ping_id", "station_id").distinct().count() > 0
     report = spark.read.parquet(str(tmp_path / "report")).first()
     assert report["rows"] > 0 and report.model_error_ms <= report.mean_error_ms
+    assert not any(path.endswith("/first_arrivals") for path in fleet._WRITTEN)  # several times the pings: made where used
