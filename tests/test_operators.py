@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivalcast.functions import geohash, haversine_m, millis_between, parse_int32, with_geohash
-from arrivalcast.operators import board, fence_sql, geofence, model, predict, routes, samples
+from arrivalcast.operators import board, fence_sql, geofence, model, predict, routes, samples, sequence
 from arrivalcast.schemas import ETA_FEED, FENCE_EVENTS, PINGS, STATION_LOG
 from arrivalcast.sources import eta, fence, pings, stations
 
@@ -349,3 +349,25 @@ def test_samples_are_summed_where_pings_and_arrivals_meet(spark):
     assert same(versions, model.model_changelog(model.sample_totals(plain), clean))
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate inline")]
+
+
+def test_versions_and_predictions_take_arrivals_that_were_summed_once(spark):
+    day = 86_400_000.0
+    rows = [(1, "v", 1, day - 9000, 10.0, 10.0), (2, "v", 1, day - 4000, 10.0, 10.0), (3, "w", 1, day - 4000, 10.0, 10.0),
+            (4, "v", 1, day + 2000, 10.0, 10.0), (5, "w", 1, day + 2000, 10.0, 10.0), (6, "w", 1, day + 5000, 10.0, 10.0)]
+    clean = pings.clean_pings(ping_rows(spark, rows)).withColumn("name", F.concat(F.lit("R"), "ping_id"))
+    hits = clean.where("ping_id > 1").select("ping_id", "vehicle_id", "route", "moment", F.lit(7).alias("station_id"))
+    smp = samples.travel_samples_by_day(clean.drop("day"), hits)
+    same = lambda a, b: sorted(map(tuple, a.select(*b.columns).collect())) == sorted(map(tuple, b.collect()))
+    days = model.arrival_sums(smp)
+    versions = model.model_changelog(model.arrival_totals(smp), days=days)
+    assert [(r.n, r.name) for r in versions.orderBy("version_ts").collect()] == [(3, "R3"), (8, "R5"), (11, "R6")]
+    assert same(versions, model.model_changelog(model.sample_totals(smp), clean))
+    # Rows are put in order once, and no name is looked up afterwards.
+    plan = versions._jdf.queryExecution().optimizedPlan().toString()
+    assert "lead(" in plan and "max(name" not in plan
+
+
+def test_rows_dealt_for_sums_have_partitions_of_their_own(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sequence.spread(spark.range(9), "id").rdd.getNumPartitions() > usual
