@@ -363,6 +363,9 @@ def test_versions_and_predictions_take_arrivals_that_were_summed_once(spark):
     versions = model.model_changelog(model.arrival_totals(smp), days=days)
     assert [(r.n, r.name) for r in versions.orderBy("version_ts").collect()] == [(3, "R3"), (8, "R5"), (11, "R6")]
     assert same(versions, model.model_changelog(model.sample_totals(smp), clean))
+    candidates = routes.candidates_by_day(clean.drop("day"), hits)
+    got = predict.predict_arrivals(candidates, model.arrival_sums(smp, "arrival_ts"), days=days)
+    assert got.count() == 3 and same(got, predict.predict_arrivals(candidates, model.sample_totals(smp)))
     # Rows are put in order once, and no name is looked up afterwards.
     plan = versions._jdf.queryExecution().optimizedPlan().toString()
     assert "lead(" in plan and "max(name" not in plan
